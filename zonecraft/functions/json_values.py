@@ -53,28 +53,41 @@ def parse_variant(line: str | Column) -> Column:
     return F.try_parse_json(stripped(line))
 
 
-def value_kind(value: Column) -> Column:
-    """JSON type of a variant value: string, integer, number, boolean, object,
-    array, or null for JSON null.  Integer means no fraction or exponent."""
+def value_kind(value: Column, text: Column) -> Column:
+    """JSON type of one value: string, integer, number, boolean, object,
+    array, or null for JSON null.  Integer means no fraction or exponent.
+
+    ``value`` is the parsed variant and ``text`` the value's text as the JSON
+    reader renders it (numbers with a fraction or exponent keep a ``.`` or an
+    ``E``), which tells ``1`` from ``1.0``.
+    """
     t = F.schema_of_variant(value)
+    numeric = t.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT") | t.startswith("DECIMAL")
     return (
-        F.when(t == "VOID", F.lit(None))
+        F.when(value.isNull() | (t == "VOID"), F.lit(None))
         .when(t == "STRING", F.lit("string"))
-        .when(t.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), F.lit("integer"))
-        .when(t.rlike(r"^DECIMAL\([0-9]+,0\)$") & ~F.to_json(value).rlike(r"[.eE]"), F.lit("integer"))
-        .when(t.startswith("DECIMAL") | t.isin("DOUBLE", "FLOAT"), F.lit("number"))
+        .when(numeric & ~text.rlike("[.eE]"), F.lit("integer"))
+        .when(numeric, F.lit("number"))
         .when(t == "BOOLEAN", F.lit("boolean"))
         .when(t.startswith("OBJECT"), F.lit("object"))
         .when(t.startswith("ARRAY"), F.lit("array"))
     )
 
 
-def typed_field(variant: Column, name: str, data_type: T.DataType) -> Column:
-    """Read one top-level field of a parsed line under the typing rules."""
+def field_texts(line: str | Column, names: list[str]) -> Column:
+    """Struct of the raw text of the named top-level fields (exact keys)."""
+    schema = T.StructType([T.StructField(n, T.StringType(), True) for n in names])
+    return F.from_json(stripped(line), schema)
+
+
+def field_variant(variant: Column, name: str) -> Column:
     path = "$['" + name.replace("'", "\\'") + "']"
-    value = F.try_variant_get(variant, path, "variant")
-    kind = value_kind(value)
-    text = F.try_variant_get(value, "$", "string")
+    return F.try_variant_get(variant, path, "variant")
+
+
+def typed_value(value: Column, text: Column, data_type: T.DataType) -> Column:
+    """Type one JSON value under the typing rules of this module."""
+    kind = value_kind(value, text)
     if isinstance(data_type, T.LongType):
         return F.when(
             (kind == "integer") | ((kind == "string") & text.rlike(_INTEGER_TEXT)),
@@ -90,5 +103,17 @@ def typed_field(variant: Column, name: str, data_type: T.DataType) -> Column:
     return F.try_variant_get(value, "$", data_type.simpleString())
 
 
-def typed_columns(variant: Column, schema: T.StructType) -> list[Column]:
-    return [typed_field(variant, f.name, f.dataType).alias(f.name) for f in schema.fields]
+def typed_line_columns(df, line: str, fields: list[tuple[str, T.DataType]], keep: list) -> "DataFrame":
+    """Select ``keep`` and every field of ``fields`` typed from the JSON text
+    in column ``line``.  The line is parsed once as a variant and once into
+    raw field texts."""
+    names = [n for n, _ in fields]
+    parsed = df.select(
+        *keep,
+        parse_variant(line).alias("__v"),
+        field_texts(line, names).alias("__t"),
+    )
+    cols = [
+        typed_value(field_variant(F.col("__v"), n), F.col("__t").getField(n), dt).alias(n) for n, dt in fields
+    ]
+    return parsed.select(*cols, *keep)

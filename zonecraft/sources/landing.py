@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import millis_to_timestamp
-from ..functions.json_values import is_blank, is_valid_object, parse_variant, typed_field, value_kind
+from ..functions.json_values import is_blank, is_valid_object, parse_variant, typed_line_columns, value_kind
 from ..operators.joins import equi_join
 from ..schemas import ACCELEROMETER_SCHEMA, CUSTOMER_SCHEMA, DECLARED_FIELDS, STEP_SCHEMA
 
@@ -96,9 +96,12 @@ def extra_fields(valid_lines: DataFrame, entity: str) -> list[str]:
     de-duplicated in a distributed aggregate and their number is bounded.
     """
     declared = set(DECLARED_FIELDS[entity]) | set(SCAN_SCHEMAS[entity].names)
+    # Keys that differ from a known column only in case are misspellings of
+    # that column: they fill nothing and add no column.
+    folded = sorted({d.lower() for d in declared})
     names = (
         valid_lines.select(F.explode(F.json_object_keys(F.col("line"))).alias("field"))
-        .where(~F.col("field").isin(*declared))
+        .where(~F.lower(F.col("field")).isin(*folded))
         .distinct()
         .orderBy("field")
         .limit(MAX_EXTRA_FIELDS + 1)
@@ -113,10 +116,9 @@ def extra_fields(valid_lines: DataFrame, entity: str) -> list[str]:
 
 def typed_rows(valid_lines: DataFrame, schema: T.StructType, extras: list[str] = ()) -> DataFrame:
     """Type valid lines under ``schema``; extra fields become STRING columns."""
-    v = parse_variant("line")
-    cols = [typed_field(v, f.name, f.dataType).alias(f.name) for f in schema.fields]
-    cols += [typed_field(v, name, T.StringType()).alias(name) for name in extras]
-    return valid_lines.select(*cols, "file_path", F.col("line_no").cast("int").alias("line_no"))
+    fields = [(f.name, f.dataType) for f in schema.fields] + [(n, T.StringType()) for n in extras]
+    rows = typed_line_columns(valid_lines, "line", fields, ["file_path", "line_no"])
+    return rows.withColumn("line_no", F.col("line_no").cast("int"))
 
 
 def accepted_lines(lines: DataFrame, selector: F.Column) -> tuple[DataFrame, DataFrame]:
@@ -169,9 +171,10 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         "entity",
         "file_path",
         "line_no",
+        F.from_json(F.col("line"), "map<string,string>").alias("texts"),
         F.explode(F.try_variant_get(parse_variant("line"), "$", "map<string,variant>")).alias("field", "value"),
     )
-    typed = fields.withColumn("kind", value_kind(F.col("value")))
+    typed = fields.withColumn("kind", value_kind(F.col("value"), F.element_at("texts", F.col("field"))))
     declared = F.lit(False)
     for entity, names in DECLARED_FIELDS.items():
         declared = declared | ((F.col("entity") == entity) & F.col("field").isin(*names))
@@ -191,12 +194,12 @@ def late_files(lines: DataFrame, max_lag_hours: float = 24.0) -> DataFrame:
     their newest reading."""
     sensor = lines.where(F.col("file_path").rlike("^(accelerometer|step_trainer)/"))
     c = classify_lines(sensor).where("valid")
-    v = parse_variant("line")
-    reading = F.when(
-        F.col("entity") == "accelerometer", typed_field(v, "timestamp", T.LongType())
-    ).otherwise(typed_field(v, "sensorReadingTime", T.LongType()))
+    times = typed_line_columns(
+        c, "line", [("timestamp", T.LongType()), ("sensorReadingTime", T.LongType())], ["file_path", "file_time", "entity"]
+    )
+    reading = F.when(F.col("entity") == "accelerometer", F.col("timestamp")).otherwise(F.col("sensorReadingTime"))
     per_file = (
-        c.select("file_path", "file_time", reading.alias("t"))
+        times.select("file_path", "file_time", reading.alias("t"))
         .where(F.col("t").isNotNull())
         .groupBy("file_path")
         .agg(F.max("file_time").alias("file_time"), F.min("t").alias("first_ms"), F.max("t").alias("last_ms"))
