@@ -48,43 +48,63 @@ def rows_at_most(df: DataFrame, limit: int) -> bool:
     return df.limit(limit + 1).count() <= limit
 
 
-def hot_keys(df: DataFrame, key: str, policy: JoinPolicy = DEFAULT_POLICY) -> list:
-    """Keys with at least ``hot_key_min_rows`` rows, largest first.
+def _as_list(keys: str | list[str]) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
+def _not_null(keys: list[str]) -> Column:
+    cond = F.col(keys[0]).isNotNull()
+    for k in keys[1:]:
+        cond = cond & F.col(k).isNotNull()
+    return cond
+
+
+def hot_keys(df: DataFrame, keys: str | list[str], policy: JoinPolicy = DEFAULT_POLICY) -> list[tuple]:
+    """Key values with at least ``hot_key_min_rows`` rows, largest first.
 
     The count is pre-aggregated per partition before it is shuffled, and the
     result holds at most ``max_hot_keys`` values, so the list that reaches the
     driver has a fixed bound.
     """
+    keys = _as_list(keys)
     rows = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
+        df.where(_not_null(keys))
+        .groupBy(*keys)
         .count()
         .where(F.col("count") >= policy.hot_key_min_rows)
-        .orderBy(F.desc("count"), F.col(key))
+        .orderBy(F.desc("count"), *keys)
         .limit(policy.max_hot_keys)
         .collect()
     )
-    return [r[0] for r in rows]
+    return [tuple(r[k] for k in keys) for r in rows]
+
+
+def _is_hot(cols: list[str], values: list[tuple]) -> Column:
+    if len(cols) == 1:
+        return F.col(cols[0]).isin([v[0] for v in values])
+    target = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+    lits = [F.struct(*[F.lit(x).alias(f"k{i}") for i, x in enumerate(v)]) for v in values]
+    return target.isin(lits)
 
 
 def _salted(
     big: DataFrame,
     small: DataFrame,
-    big_key: str,
-    small_key: str,
-    keys: list,
+    big_keys: list[str],
+    small_keys: list[str],
+    values: list[tuple],
     buckets: int,
 ) -> tuple[DataFrame, DataFrame]:
-    hot_big = F.col(big_key).isin(keys)
-    hot_small = F.col(small_key).isin(keys)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_s = big.withColumn(_SALT, F.when(hot_big, F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0)))
+    big_s = big.withColumn(
+        _SALT, F.when(_is_hot(big_keys, values), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0).cast("long"))
+    )
     small_s = small.withColumn(
         _SALT,
         F.explode(
-            F.when(hot_small, F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))).otherwise(
-                F.array(F.lit(0).cast("long"))
-            )
+            F.when(
+                _is_hot(small_keys, values), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
+            ).otherwise(F.array(F.lit(0).cast("long")))
         ),
     )
     return big_s, small_s
@@ -93,35 +113,43 @@ def _salted(
 def equi_join(
     big: DataFrame,
     small: DataFrame,
-    big_key: str,
-    small_key: str,
+    big_keys: str | list[str],
+    small_keys: str | list[str],
     *,
     policy: JoinPolicy = DEFAULT_POLICY,
     allow_broadcast: bool = True,
     salt: bool = True,
 ) -> DataFrame:
-    """Inner join ``big`` and ``small`` on ``big_key = small_key``.
+    """Inner join ``big`` and ``small`` on equal keys.
 
     Returns ``big``'s columns followed by ``small``'s.  The two sides must not
     share column names (rename with :func:`prefix_columns` first).  Null keys
-    never match.
+    never match.  ``small`` is broadcast only when it has at most
+    ``policy.broadcast_max_rows`` rows; otherwise both sides are shuffled on
+    the keys, with hot keys of ``big`` salted.
     """
+    big_keys, small_keys = _as_list(big_keys), _as_list(small_keys)
     overlap = set(big.columns) & set(small.columns)
     if overlap:
         raise ValueError(f"join sides share column names: {sorted(overlap)}")
-    big_nn = big.where(F.col(big_key).isNotNull())
-    small_nn = small.where(F.col(small_key).isNotNull())
+    big_nn = big.where(_not_null(big_keys))
+    small_nn = small.where(_not_null(small_keys))
+
+    def cond(b: DataFrame, s: DataFrame) -> Column:
+        c = b[big_keys[0]] == s[small_keys[0]]
+        for bk, sk in zip(big_keys[1:], small_keys[1:]):
+            c = c & (b[bk] == s[sk])
+        return c
+
     if allow_broadcast and rows_at_most(small_nn, policy.broadcast_max_rows):
-        return big_nn.join(F.broadcast(small_nn), F.col(big_key) == F.col(small_key), "inner")
-    keys = hot_keys(big_nn, big_key, policy) if salt else []
-    if not keys:
-        return big_nn.join(small_nn, F.col(big_key) == F.col(small_key), "inner")
-    big_s, small_s = _salted(big_nn, small_nn, big_key, small_key, keys, policy.salt_buckets)
-    cond = (big_s[big_key] == small_s[small_key]) & (big_s[_SALT] == small_s[_SALT])
-    joined = big_s.join(small_s, cond, "inner")
-    return joined.select(
-        *[big_s[c] for c in big.columns], *[small_s[c] for c in small.columns]
-    )
+        small_b = F.broadcast(small_nn)
+        return big_nn.join(small_b, cond(big_nn, small_b), "inner")
+    values = hot_keys(big_nn, big_keys, policy) if salt else []
+    if not values:
+        return big_nn.join(small_nn, cond(big_nn, small_nn), "inner")
+    big_s, small_s = _salted(big_nn, small_nn, big_keys, small_keys, values, policy.salt_buckets)
+    joined = big_s.join(small_s, cond(big_s, small_s) & (big_s[_SALT] == small_s[_SALT]), "inner")
+    return joined.select(*[big_s[c] for c in big.columns], *[small_s[c] for c in small.columns])
 
 
 def prefix_columns(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
