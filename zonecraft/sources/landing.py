@@ -121,10 +121,10 @@ def typed_rows(valid_lines: DataFrame, schema: T.StructType, extras: list[str] =
     return rows.withColumn("line_no", F.col("line_no").cast("int"))
 
 
-def accepted_lines(lines: DataFrame, selector: F.Column) -> tuple[DataFrame, DataFrame]:
+def accepted_lines(lines: DataFrame, selector: F.Column | None) -> tuple[DataFrame, DataFrame]:
     """Valid lines of the selected files that are wholly valid, and the
     verdicts of the selected files that are rejected."""
-    selected = lines.where(selector)
+    selected = lines if selector is None else lines.where(selector)
     verdicts = file_verdicts(selected)
     accepted = verdicts.where("accepted").select(F.col("file_path").alias("__accepted_path"))
     c = classify_lines(selected).where("valid")
@@ -142,19 +142,27 @@ def json_scan(lines: DataFrame, entity: str = "accelerometer") -> tuple[DataFram
     return rows, invalid
 
 
-def accepted_rows(lines: DataFrame, entity: str) -> tuple[DataFrame, DataFrame]:
-    """Rows of wholly valid ``<entity>/landing/*.json`` files, unioned by
-    field name: undeclared fields become columns, null where absent.
-    Also returns the rejected files."""
-    kept, rejected = accepted_lines(lines, direct_files(entity))
+_DEFAULT = object()
+
+
+def accepted_rows(lines: DataFrame, entity: str, selector=_DEFAULT) -> tuple[DataFrame, DataFrame]:
+    """Rows of wholly valid files, unioned by field name: undeclared fields
+    become columns, null where absent.  Also returns the rejected files.
+
+    By default the files are those directly in ``<entity>/landing/`` ending
+    in ``.json``; pass ``selector=None`` to take every line given.
+    """
+    kept, rejected = accepted_lines(lines, direct_files(entity) if selector is _DEFAULT else selector)
     extras = extra_fields(kept, entity)
     return typed_rows(kept, SCAN_SCHEMAS[entity], extras), rejected
 
 
-def strict_scan(lines: DataFrame, entity: str = "customer") -> DataFrame:
-    """Rows of every ``<entity>/landing/*.json`` file; any invalid line fails
-    the job with an error that names its file."""
-    c = classify_lines(lines.where(direct_files(entity)))
+def strict_scan(lines: DataFrame, entity: str = "customer", selector=_DEFAULT) -> DataFrame:
+    """Rows of every ``<entity>/landing/*.json`` file (or of every line given
+    when ``selector`` is None); any invalid line fails the job with an error
+    that names its file."""
+    chosen = direct_files(entity) if selector is _DEFAULT else selector
+    c = classify_lines(lines if chosen is None else lines.where(chosen))
     bad = c.where(~F.col("blank") & ~F.col("valid")).select("file_path", "line_no").limit(1).collect()
     if bad:
         raise ValueError(
