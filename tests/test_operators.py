@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from zonecraft.operators.components import bipartite_components
 from zonecraft.operators.dedup import latest_per_key

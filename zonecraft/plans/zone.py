@@ -12,6 +12,7 @@ that need anonymous rows select columns (see
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -155,24 +156,30 @@ def accelerometer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> Da
 def customer_trusted_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated customers: one row per trusted e-mail with a trusted reading."""
     c, a, _ = _landing(spark, tables_dir)
-    t = trusted_customers(c)
+    t = trusted_customers(c).persist(StorageLevel.MEMORY_AND_DISK)
     return curated_customers(t, trusted_readings(a, t))
 
 
 def step_trainer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trusted step-trainer zone: step rows of curated customers' devices."""
-    c, a, s = _landing(spark, tables_dir)
-    t = trusted_customers(c)
-    return trusted_steps(s, curated_customers(t, trusted_readings(a, t)))
+    return zone_tables(spark, tables_dir)["step_trainer_trusted"]
 
 
 def zone_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All five zone tables over one folder of landing tables."""
+    """All five zone tables over one folder of landing tables.
+
+    Each intermediate stage feeds a later join's size check and several
+    consumers, so it is persisted (memory, spilling to disk) and computed
+    once; a lost executor's blocks are recomputed from lineage.  For runs over
+    large inputs, :func:`zonecraft.plans.zone_run.zone_run` stores each stage
+    instead.
+    """
+    level = StorageLevel.MEMORY_AND_DISK
     c, a, s = _landing(spark, tables_dir)
-    t = trusted_customers(c)
-    r = trusted_readings(a, t)
-    k = curated_customers(t, r)
-    q = trusted_steps(s, k)
+    t = trusted_customers(c).persist(level)
+    r = trusted_readings(a, t).persist(level)
+    k = curated_customers(t, r).persist(level)
+    q = trusted_steps(s, k).persist(level)
     return {"customer_trusted": t, "accelerometer_trusted": r, "customers_curated": k,
             "step_trainer_trusted": q, "machine_learning_curated": training_rows(r, q)}
 
