@@ -16,18 +16,30 @@ from pyspark.sql import types as T
 from .storage import is_complete
 
 
-def write_zone(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write all columns of ``df`` as JSON; replace by default, append on request."""
+ZONE_FORMATS = ("json", "parquet")
+
+
+def write_zone(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "json") -> None:
+    """Write all columns of ``df``; replace by default, append on request.
+
+    JSON is the zone format; Parquet keeps the same rows in a columnar form
+    that later stages read with column pruning and filter pushdown.
+    """
     if mode not in ("overwrite", "append"):
         raise ValueError(f"unsupported write mode {mode!r}")
-    df.write.mode(mode).option("ignoreNullFields", "false").json(path)
+    if fmt not in ZONE_FORMATS:
+        raise ValueError(f"unsupported zone format {fmt!r}")
+    writer = df.write.mode(mode)
+    if fmt == "json":
+        writer = writer.option("ignoreNullFields", "false")
+    writer.format(fmt).save(path)
 
 
-def read_zone(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
     """Read a committed zone folder with its schema; fail if it is incomplete."""
     if not is_complete(spark, path):
         raise FileNotFoundError(f"zone table {path} is missing or was not completely written")
-    return spark.read.schema(schema).json(path)
+    return spark.read.schema(schema).format(fmt).load(path)
 
 
 def export_form(df: DataFrame) -> DataFrame:
