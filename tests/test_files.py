@@ -153,3 +153,15 @@ def test_cleaning_run_globs_rejects_and_fails_without_files(spark):
     os.makedirs(empty)
     with pytest.raises(ValueError, match="empty"):
         cr.cleaning_run(spark, f"{root}/customers.json", empty, steps, f"{root}/out2", preview=False)
+
+
+def test_json_folders_with_declared_or_discovered_schema(spark):
+    from zonecraft.sources.files import read_json_folders
+
+    d = tempfile.mkdtemp()
+    write(f"{d}/a/1.json", '{"sensorReadingTime": 1, "serialNumber": "s"}\n')
+    write(f"{d}/b/2.json", '{"sensorReadingTime": 2, "serialNumber": "t", "reading": 3}\n')
+    discovered = read_json_folders(spark, [f"{d}/a", f"{d}/b"])
+    assert sorted(discovered.columns) == ["reading", "sensorReadingTime", "serialNumber"]
+    declared = read_json_folders(spark, [f"{d}/a", f"{d}/b"], schema="sensorReadingTime bigint, serialNumber string")
+    assert declared.columns == ["sensorReadingTime", "serialNumber"] and declared.count() == 2

@@ -66,3 +66,26 @@ def test_latest_per_key_orders_nulls_last(spark):
     )
     got = {r.k: (r.t, r.v) for r in latest_per_key(df, "k", "t", ["v"]).collect()}
     assert got == {"a": (5, "y"), "b": (None, "q")}
+
+
+def test_union_by_name_fills_missing_columns(spark):
+    import pytest
+
+    from zonecraft.operators.combine import union_by_name
+
+    a = spark.createDataFrame([(1, "x")], "k int, v string")
+    b = spark.createDataFrame([("y", 2, 9), ("y", 2, 9)], "v string, k int, extra int")
+    got = sorted(map(tuple, union_by_name([a, b]).collect()), key=repr)
+    assert got == [(1, "x", None), (2, "y", 9), (2, "y", 9)]
+    with pytest.raises(ValueError):
+        union_by_name([])
+
+
+def test_filter_rows_with_column_or_callable(spark):
+    from zonecraft.operators.combine import filter_rows
+
+    df = spark.createDataFrame([(1, None), (2, 5), (3, 0)], "k int, research bigint")
+    by_column = filter_rows(df, df["research"].isNotNull())
+    by_callable = filter_rows(df, lambda row: row["research"] is not None)
+    assert sorted(r.k for r in by_column.collect()) == [2, 3]
+    assert sorted(r.k for r in by_callable.collect()) == [2, 3]
