@@ -165,3 +165,20 @@ def test_json_folders_with_declared_or_discovered_schema(spark):
     assert sorted(discovered.columns) == ["reading", "sensorReadingTime", "serialNumber"]
     declared = read_json_folders(spark, [f"{d}/a", f"{d}/b"], schema="sensorReadingTime bigint, serialNumber string")
     assert declared.columns == ["sensorReadingTime", "serialNumber"] and declared.count() == 2
+
+
+def test_line_numbers_across_many_splits(spark):
+    d = tempfile.mkdtemp()
+    lines = [json.dumps({"user": f"u{i}", "timestamp": i}) for i in range(1, 400)]
+    write(f"{d}/big.json", "\n".join(lines) + "\n")
+    write(f"{d}/small.json", '{"user": "s"}\n\n{"user": "t"}\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    try:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", "1024")
+        got = read_lines(spark, f"{d}/*.json", relative_to=d).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    big = sorted((r.line_no, r.line) for r in got if r.file_path == "big.json")
+    assert big == list(enumerate(lines, start=1))
+    small = sorted((r.line_no, r.line) for r in got if r.file_path == "small.json")
+    assert small == [(1, '{"user": "s"}'), (2, ""), (3, '{"user": "t"}')]
