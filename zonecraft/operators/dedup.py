@@ -30,13 +30,15 @@ def first_per_key(
     key: str | list[str],
     order: list[Column],
     columns: list[str] | None = None,
+    extra: dict[str, Column] | None = None,
 ) -> DataFrame:
     """For every non-null key, the row that sorts first under ``order``.
 
     ``order`` is a list of sort-key expressions compared left to right in
     ascending order (build them with :func:`asc_nulls_last` and
     :func:`desc_nulls_last`).  Returns ``columns`` (default: all columns of
-    ``df``) in their original order.
+    ``df``) in their original order, followed by any ``extra`` aggregates of
+    the key's rows computed in the same pass.
     """
     keys = [key] if isinstance(key, str) else list(key)
     columns = columns or df.columns
@@ -45,12 +47,13 @@ def first_per_key(
     not_null = F.col(keys[0]).isNotNull()
     for k in keys[1:]:
         not_null = not_null & F.col(k).isNotNull()
+    extra = extra or {}
     picked = (
         df.where(not_null)
         .groupBy(*keys)
-        .agg(F.min(F.struct(*sort_fields, *payload)).alias(_PICK))
+        .agg(F.min(F.struct(*sort_fields, *payload)).alias(_PICK), *[e.alias(n) for n, e in extra.items()])
     )
-    return picked.select(*[F.col(f"{_PICK}.__v{i}").alias(c) for i, c in enumerate(columns)])
+    return picked.select(*[F.col(f"{_PICK}.__v{i}").alias(c) for i, c in enumerate(columns)], *extra)
 
 
 def latest_per_key(

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.consent import research_consent
-from ..operators.dedup import asc_nulls_last, first_per_key, latest_per_key
+from ..operators.dedup import asc_nulls_last, desc_nulls_last, first_per_key, latest_per_key
 from ..operators.joins import DEFAULT_POLICY, JoinPolicy, equi_join, key_counts, prefix_columns
 from ..schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS, READING_COLUMNS
 from ..sources import tables
@@ -74,6 +74,24 @@ def first_readings(trusted_reading_rows: DataFrame) -> DataFrame:
     return first_per_key(trusted_reading_rows.select(*ACCELEROMETER_COLUMNS), "user", order)
 
 
+def curated_with_counts(trusted: DataFrame, trusted_reading_rows: DataFrame) -> DataFrame:
+    """Curated rows plus, per e-mail, its trusted records (``__d``) and its
+    trusted reading rows (``__r``).  ``__d * __r`` summed over the rows is the
+    size of the trusted-zone join before one row per e-mail is kept."""
+    order = desc_nulls_last("lastUpdateDate")
+    for c in CUSTOMER_TIE_COLUMNS:
+        order += asc_nulls_last(c)
+    customer = first_per_key(trusted.select(*CUSTOMER_COLUMNS), "email", order, extra={"__d": F.count(F.lit(1))})
+    reading_order = []
+    for c in READING_COLUMNS:
+        reading_order += asc_nulls_last(c)
+    reading = first_per_key(
+        trusted_reading_rows.select(*ACCELEROMETER_COLUMNS), "user", reading_order, extra={"__r": F.count(F.lit(1))}
+    )
+    joined = customer.join(reading, customer["email"] == reading["user"], "inner")
+    return joined.select(*CURATED_COLUMNS, "__d", "__r")
+
+
 def curated_customers(trusted: DataFrame, trusted_reading_rows: DataFrame) -> DataFrame:
     """One row per trusted e-mail that has a trusted reading.
 
@@ -81,10 +99,7 @@ def curated_customers(trusted: DataFrame, trusted_reading_rows: DataFrame) -> Da
     combined aggregates), so the join is one-to-one however many readings
     or versions an account has.
     """
-    customer = latest_customers(trusted)
-    reading = first_readings(trusted_reading_rows)
-    joined = customer.join(reading, customer["email"] == reading["user"], "inner")
-    return joined.select(*CURATED_COLUMNS)
+    return curated_with_counts(trusted, trusted_reading_rows).select(*CURATED_COLUMNS)
 
 
 def trusted_steps(steps: DataFrame, curated: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
