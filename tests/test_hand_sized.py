@@ -54,7 +54,7 @@ def test_step_and_training_rows(spark):
 def test_salted_path_gives_the_same_rows(spark):
     c, a, s = frames(spark)
     t = zone.trusted_customers(c)
-    tight = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=2, salt_buckets=3)
+    tight = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=2, rows_per_bucket=1, salt_buckets=3)
     plain = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=10**9)
     r1 = zone.trusted_readings(a, t, tight)
     r2 = zone.trusted_readings(a, t, plain)

@@ -7,7 +7,7 @@ import random
 
 from zonecraft.operators.components import bipartite_components
 from zonecraft.operators.dedup import latest_per_key
-from zonecraft.operators.joins import JoinPolicy, equi_join
+from zonecraft.operators.joins import JoinPolicy, equi_join, hot_keys, salt_buckets
 from zonecraft.operators.sessions import sessionize
 
 
@@ -51,12 +51,18 @@ def test_components_follow_long_chains(spark):
 
 
 def test_equi_join_salting_equals_plain_join(spark):
-    big = spark.createDataFrame([("hot", i) for i in range(200)] + [("cold", 1), (None, 2)], "k string, v int")
-    small = spark.createDataFrame([("hot", "a"), ("hot", "b"), ("cold", "c"), (None, "d")], "k2 string, w string")
-    salted = equi_join(big, small, "k", "k2", policy=JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=50, salt_buckets=7))
+    rows = [("hot", i) for i in range(200)] + [("warm", i) for i in range(60)] + [("cold", 1), (None, 2)]
+    big = spark.createDataFrame(rows, "k string, v int")
+    small = spark.createDataFrame(
+        [("hot", "a"), ("hot", "b"), ("warm", "e"), ("cold", "c"), (None, "d")], "k2 string, w string"
+    )
+    policy = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=50, rows_per_bucket=30, salt_buckets=5)
+    assert [h[0] for h in hot_keys(big, "k", policy)] == [("hot",), ("warm",)]
+    assert (salt_buckets(200, policy), salt_buckets(60, policy)) == (5, 2)
+    salted = equi_join(big, small, "k", "k2", policy=policy)
     plain = big.join(small, big["k"] == small["k2"])
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
-    assert salted.count() == 401
+    assert salted.count() == 200 * 2 + 60 + 1
 
 
 def test_latest_per_key_orders_nulls_last(spark):

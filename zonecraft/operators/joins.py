@@ -8,9 +8,10 @@ on repeated keys and never match a null key.  Two hazards grow with the data:
 * one key (a shared showroom account, an instant reported by thousands of
   devices) can hold a large share of the rows.  Such hot keys are found with a
   map-side pre-aggregated count, and their rows on the large side are spread
-  over ``salt_buckets`` buckets by a deterministic hash of the row, while the
-  other side's rows for those keys are copied once per bucket.  Every pair is
-  still produced exactly once, and a retried task recomputes the same buckets.
+  over buckets by a deterministic hash of the row (one bucket per
+  ``rows_per_bucket`` rows of that key), while the other side's rows for those
+  keys are copied once per bucket.  Every pair is still produced exactly once,
+  and a retried task recomputes the same buckets.
 
 Keys that are not hot go through an ordinary shuffle join, so no key is capped.
 """
@@ -27,15 +28,19 @@ from pyspark.sql import functions as F
 class JoinPolicy:
     """Size limits that decide the physical shape of a join."""
 
-    # Largest row count of a side that may be broadcast to every executor.
-    broadcast_max_rows: int = 2_000_000
+    # Largest row count of a side that may be broadcast to every executor
+    # (customer rows can carry long names, so this stays well below the
+    # broadcast size limit).
+    broadcast_max_rows: int = 500_000
     # A key with at least this many rows on the large side counts as hot.
     hot_key_min_rows: int = 1_000_000
     # Upper bound on the number of hot keys handled by salting; more keys than
     # this still join correctly through the ordinary shuffle path.
     max_hot_keys: int = 1_000
-    # Number of buckets a hot key is spread over.
-    salt_buckets: int = 64
+    # Rows of a hot key per bucket; a key gets ceil(rows / rows_per_bucket)
+    # buckets, at least 2 and at most salt_buckets.
+    rows_per_bucket: int = 1_000_000
+    salt_buckets: int = 4_096
 
 
 DEFAULT_POLICY = JoinPolicy()
@@ -60,7 +65,8 @@ def _not_null(keys: list[str]) -> Column:
 
 
 def hot_keys(df: DataFrame, keys: str | list[str], policy: JoinPolicy = DEFAULT_POLICY) -> list[tuple]:
-    """Key values with at least ``hot_key_min_rows`` rows, largest first.
+    """Key values with at least ``hot_key_min_rows`` rows, largest first, as
+    ``(key tuple, rows)``.
 
     The count is pre-aggregated per partition before it is shuffled, and the
     result holds at most ``max_hot_keys`` values, so the list that reaches the
@@ -76,15 +82,23 @@ def hot_keys(df: DataFrame, keys: str | list[str], policy: JoinPolicy = DEFAULT_
         .limit(policy.max_hot_keys)
         .collect()
     )
-    return [tuple(r[k] for k in keys) for r in rows]
+    return [(tuple(r[k] for k in keys), r["count"]) for r in rows]
 
 
-def _is_hot(cols: list[str], values: list[tuple]) -> Column:
+def _key_of(cols: list[str]) -> Column:
     if len(cols) == 1:
-        return F.col(cols[0]).isin([v[0] for v in values])
-    target = F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
-    lits = [F.struct(*[F.lit(x).alias(f"k{i}") for i, x in enumerate(v)]) for v in values]
-    return target.isin(lits)
+        return F.col(cols[0])
+    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
+
+
+def _key_literal(values: tuple) -> Column:
+    if len(values) == 1:
+        return F.lit(values[0])
+    return F.struct(*[F.lit(x).alias(f"k{i}") for i, x in enumerate(values)])
+
+
+def salt_buckets(rows: int, policy: JoinPolicy) -> int:
+    return max(2, min(policy.salt_buckets, -(-rows // policy.rows_per_bucket)))
 
 
 def _salted(
@@ -92,19 +106,27 @@ def _salted(
     small: DataFrame,
     big_keys: list[str],
     small_keys: list[str],
-    values: list[tuple],
-    buckets: int,
+    hot: list[tuple[tuple, int]],
+    policy: JoinPolicy,
 ) -> tuple[DataFrame, DataFrame]:
+    # hot key -> its number of buckets, as a literal map of at most
+    # max_hot_keys entries
+    pairs = []
+    for values, rows in hot:
+        pairs += [_key_literal(values), F.lit(salt_buckets(rows, policy)).cast("long")]
+    buckets = F.create_map(*pairs)
     row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
+    big_n = F.element_at(buckets, _key_of(big_keys))
     big_s = big.withColumn(
-        _SALT, F.when(_is_hot(big_keys, values), F.pmod(row_hash, F.lit(buckets))).otherwise(F.lit(0).cast("long"))
+        _SALT, F.when(big_n.isNotNull(), F.pmod(row_hash, big_n)).otherwise(F.lit(0).cast("long"))
     )
+    small_n = F.element_at(buckets, _key_of(small_keys))
     small_s = small.withColumn(
         _SALT,
         F.explode(
-            F.when(
-                _is_hot(small_keys, values), F.sequence(F.lit(0).cast("long"), F.lit(buckets - 1).cast("long"))
-            ).otherwise(F.array(F.lit(0).cast("long")))
+            F.when(small_n.isNotNull(), F.sequence(F.lit(0).cast("long"), small_n - 1)).otherwise(
+                F.array(F.lit(0).cast("long"))
+            )
         ),
     )
     return big_s, small_s
@@ -144,10 +166,10 @@ def equi_join(
     if allow_broadcast and rows_at_most(small_nn, policy.broadcast_max_rows):
         small_b = F.broadcast(small_nn)
         return big_nn.join(small_b, cond(big_nn, small_b), "inner")
-    values = hot_keys(big_nn, big_keys, policy) if salt else []
-    if not values:
+    hot = hot_keys(big_nn, big_keys, policy) if salt else []
+    if not hot:
         return big_nn.join(small_nn, cond(big_nn, small_nn), "inner")
-    big_s, small_s = _salted(big_nn, small_nn, big_keys, small_keys, values, policy.salt_buckets)
+    big_s, small_s = _salted(big_nn, small_nn, big_keys, small_keys, hot, policy)
     joined = big_s.join(small_s, cond(big_s, small_s) & (big_s[_SALT] == small_s[_SALT]), "inner")
     return joined.select(*[big_s[c] for c in big.columns], *[small_s[c] for c in small.columns])
 
