@@ -95,3 +95,19 @@ def test_out_of_range_epoch_becomes_null(spark):
     )
     got = df.select(epoch_ms_to_timestamp("ms").isNull(), iso_date_to_timestamp("d").isNull()).collect()
     assert [tuple(r) for r in got] == [(False, False), (True, True), (True, False), (False, True)]
+
+
+def test_dates_do_not_depend_on_session_time_zone(spark):
+    from zonecraft.functions.time import iso_date_to_timestamp, utc_day
+
+    df = spark.createDataFrame([("1990-05-17", T0 - 1)], "d string, ms bigint")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone_name in ("UTC", "America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone_name)
+            row = df.select(F.unix_millis(iso_date_to_timestamp("d")).alias("ms"), utc_day("ms").alias("day")).first()
+            results.append((row.ms, row.day))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert results == [(642902400000, dt.date(2023, 12, 31))] * 3

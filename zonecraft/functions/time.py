@@ -33,11 +33,20 @@ def epoch_ms_to_timestamp(ms: str | Column) -> Column:
     return F.timestamp_millis(F.when(in_epoch_range(v), v))
 
 
+MS_PER_DAY = 86_400_000
+
+
 def iso_date_to_timestamp(text: str | Column) -> Column:
-    """``YYYY-MM-DD`` naming a real calendar date to its midnight UTC, else null."""
+    """``YYYY-MM-DD`` naming a real calendar date to its midnight UTC, else null.
+
+    The text is parsed as a calendar date (no time zone involved) and the
+    date's day number is turned into epoch milliseconds, so the result does
+    not depend on the session time zone.
+    """
     s = _col(text)
-    parsed = F.try_to_timestamp(F.when(s.rlike(_ISO_DATE), s), F.lit("yyyy-MM-dd"))
-    return F.when(in_epoch_range(F.unix_millis(parsed)), parsed)
+    day = F.try_to_date(F.when(s.rlike(_ISO_DATE), s), "yyyy-MM-dd")
+    ms = F.unix_date(day).cast("long") * F.lit(MS_PER_DAY)
+    return F.timestamp_millis(F.when(in_epoch_range(ms), ms))
 
 
 # Range of epoch-ms values a Spark timestamp can hold (years 1 to 9999).
@@ -56,6 +65,8 @@ def timestamp_to_epoch_ms(ts: str | Column) -> Column:
     return F.unix_millis(_col(ts).cast("timestamp"))
 
 
-def epoch_ms_day(ms: str | Column) -> Column:
-    """UTC calendar day of an epoch-ms value."""
-    return F.to_date(epoch_ms_to_timestamp(ms))
+def utc_day(ms: str | Column) -> Column:
+    """UTC calendar day of an epoch-ms value, whatever the session time zone;
+    null outside the range Spark dates can hold."""
+    v = _col(ms)
+    return F.date_from_unix_date(F.floor(F.when(v.between(SPARK_MS_MIN, SPARK_MS_MAX), v) / F.lit(MS_PER_DAY)).cast("int"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.time import millis_to_timestamp
+from ..functions.time import utc_day
 from ..operators.joins import equi_join
 from ..schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS
 from ..sources import tables
@@ -27,7 +27,7 @@ QUANTILE_ACCURACY = 10_000
 
 def distinct_users_per_day(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     r = readings.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-    return r.groupBy(F.to_date(millis_to_timestamp("timestamp")).alias("day")).agg(
+    return r.groupBy(utc_day("timestamp").alias("day")).agg(
         F.approx_count_distinct("user", rsd).cast("double").alias("users")
     )
 
