@@ -344,3 +344,24 @@ UNION ALL SELECT 'step_trainer_landing', count(*) FROM step_trainer_landing
 UNION ALL SELECT 'step_trainer_trusted', count(*) FROM ({TRUSTED_STEPS_SQL})
 UNION ALL SELECT 'machine_learning_curated', count(*) FROM ({TRAINING_ROWS_SQL})
 """
+
+JOIN_FANOUT_SQL = f"""
+WITH t AS ({TRUSTED_CUSTOMERS_SQL}), r AS ({TRUSTED_READINGS_SQL}), k AS ({CURATED_CUSTOMERS_SQL}),
+q AS ({TRUSTED_STEPS_SQL}),
+d AS (SELECT email, count(*) AS d FROM t WHERE email IS NOT NULL GROUP BY 1),
+n AS (SELECT "user", count(*) AS n FROM accelerometer_landing WHERE "user" IS NOT NULL GROUP BY 1),
+rr AS (SELECT email, count(*) AS rr FROM r GROUP BY 1),
+sn AS (SELECT serialNumber, count(*) AS n FROM step_trainer_landing WHERE serialNumber IS NOT NULL GROUP BY 1),
+kk AS (SELECT serialNumber, count(*) AS k FROM k WHERE serialNumber IS NOT NULL GROUP BY 1),
+ra AS (SELECT "timestamp" AS i, count(*) AS a FROM r WHERE "timestamp" IS NOT NULL GROUP BY 1),
+qs AS (SELECT sensorReadingTime AS i, count(*) AS s FROM q WHERE sensorReadingTime IS NOT NULL GROUP BY 1),
+p AS (
+  SELECT 'accelerometer_trusted' AS join_name, d * n AS p FROM d JOIN n ON d.email = n."user"
+  UNION ALL SELECT 'customer_accelerometer_pairs', d * rr FROM d JOIN rr USING (email)
+  UNION ALL SELECT 'step_trainer_trusted', n * k FROM sn JOIN kk USING (serialNumber)
+  UNION ALL SELECT 'machine_learning_curated', a * s FROM ra JOIN qs USING (i)),
+names AS (SELECT * FROM (VALUES ('accelerometer_trusted'), ('customer_accelerometer_pairs'),
+                                ('step_trainer_trusted'), ('machine_learning_curated')) AS v(join_name))
+SELECT names.join_name, coalesce(sum(p.p), 0)::BIGINT AS predicted_rows, coalesce(max(p.p), 0)::BIGINT AS max_key_rows
+FROM names LEFT JOIN p USING (join_name) GROUP BY names.join_name
+"""
