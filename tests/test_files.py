@@ -182,3 +182,12 @@ def test_line_numbers_across_many_splits(spark):
     assert big == list(enumerate(lines, start=1))
     small = sorted((r.line_no, r.line) for r in got if r.file_path == "small.json")
     assert small == [(1, '{"user": "s"}'), (2, ""), (3, '{"user": "t"}')]
+
+
+def test_command_line_zone_run(spark):
+    from zonecraft.__main__ import main
+
+    root = _landing_root(spark)
+    assert main(["zone-run", root, "--format", "parquet"]) == 0
+    counts = {r.stage: r.row_count for r in zr.stored_counts(spark, root, "parquet").collect()}
+    assert counts["customer_trusted"] == 5 and counts["machine_learning_curated"] == 8
