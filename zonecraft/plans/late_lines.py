@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.json_values import typed_line_columns
+from ..operators.joins import equi_join
 from ..sources import landing as lf
 from ..sources import tables
 
@@ -48,7 +49,8 @@ def late_lines(lines: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, entity: str
             (F.greatest(F.col("prior_in_hour"), F.col("prior_hours_max")) - F.lit(delay_ms)).alias("watermark"),
         )
     )
-    flagged = rows.join(marks, "t_us").where(F.col("timestamp") < F.col("watermark"))
+    marks = marks.withColumnRenamed("t_us", "__t_us")
+    flagged = equi_join(rows, marks, "t_us", "__t_us").where(F.col("timestamp") < F.col("watermark"))
     return flagged.select("file_path", F.col("line_no").cast("int").alias("line_no"), "timestamp", "watermark")
 
 

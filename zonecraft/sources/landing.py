@@ -163,7 +163,13 @@ def strict_scan(lines: DataFrame, entity: str = "customer", selector=_DEFAULT) -
     that names its file."""
     chosen = direct_files(entity) if selector is _DEFAULT else selector
     c = classify_lines(lines if chosen is None else lines.where(chosen))
-    bad = c.where(~F.col("blank") & ~F.col("valid")).select("file_path", "line_no").limit(1).collect()
+    bad = (
+        c.where(~F.col("blank") & ~F.col("valid"))
+        .select("file_path", "line_no")
+        .orderBy("file_path", "line_no")
+        .limit(1)
+        .collect()
+    )
     if bad:
         raise ValueError(
             f"unreadable line {bad[0]['line_no']} in {bad[0]['file_path']}; no {entity} rows were read"
@@ -190,7 +196,8 @@ def schema_drift(lines: DataFrame) -> DataFrame:
         typed.groupBy("entity", "field")
         .agg(
             F.count_distinct("file_path").alias("files"),
-            F.count_distinct("file_path", "line_no").alias("lines"),
+            # a valid line holds each key once, so rows are lines
+            F.count(F.lit(1)).alias("lines"),
             F.array_sort(F.collect_set("kind")).alias("types"),
         )
         .withColumn("declared", declared)
