@@ -191,3 +191,21 @@ def test_command_line_zone_run(spark):
     assert main(["zone-run", root, "--format", "parquet"]) == 0
     counts = {r.stage: r.row_count for r in zr.stored_counts(spark, root, "parquet").collect()}
     assert counts["customer_trusted"] == 5 and counts["machine_learning_curated"] == 8
+
+
+def test_analyses_over_stored_zones(spark):
+    from zonecraft.plans import audits, training
+
+    root = _landing_root(spark)
+    zr.zone_run(spark, root)
+    z = zr.stored_zone_tables(spark, root)
+    c, a, s = frames(spark)
+    from zonecraft.plans import zone
+
+    t = zone.trusted_customers(c)
+    r = zone.trusted_readings(a, t)
+    q = zone.trusted_steps(s, zone.curated_customers(t, r))
+    stored = sorted(map(repr, training.cross_person_pairs(z["accelerometer_trusted"], z["step_trainer_trusted"]).collect()))
+    built = sorted(map(repr, training.cross_person_pairs(r, q).collect()))
+    assert stored == built
+    assert audits.near_misses(z["accelerometer_trusted"], z["step_trainer_trusted"]).count() == audits.near_misses(r, q).count()
