@@ -95,3 +95,13 @@ def test_filter_rows_with_column_or_callable(spark):
     by_callable = filter_rows(df, lambda row: row["research"] is not None)
     assert sorted(r.k for r in by_column.collect()) == [2, 3]
     assert sorted(r.k for r in by_callable.collect()) == [2, 3]
+
+
+def test_grid_salting_when_both_sides_are_heavy(spark):
+    big = spark.createDataFrame([("k", i) for i in range(120)] + [("x", 0)], "k string, v int")
+    small = spark.createDataFrame([("k", j) for j in range(45)] + [("x", 1), (None, 2)], "k2 string, w int")
+    policy = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=100, rows_per_bucket=20, salt_buckets=6)
+    salted = equi_join(big, small, "k", "k2", policy=policy)
+    plain = big.join(small, big["k"] == small["k2"])
+    assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
+    assert salted.count() == 120 * 45 + 1

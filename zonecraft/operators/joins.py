@@ -7,11 +7,12 @@ on repeated keys and never match a null key.  Two hazards grow with the data:
   the row count of the candidate side is checked first;
 * one key (a shared showroom account, an instant reported by thousands of
   devices) can hold a large share of the rows.  Such hot keys are found with a
-  map-side pre-aggregated count, and their rows on the large side are spread
-  over buckets by a deterministic hash of the row (one bucket per
-  ``rows_per_bucket`` rows of that key), while the other side's rows for those
-  keys are copied once per bucket.  Every pair is still produced exactly once,
-  and a retried task recomputes the same buckets.
+  map-side pre-aggregated count.  A hot key's rows are split into a grid of
+  buckets: the large side's rows into one bucket per ``rows_per_bucket`` rows
+  of that key, by a deterministic hash of the row, and the small side's rows
+  likewise when it is heavy for that key too.  Each row is copied across the
+  other side's buckets, so every pair of rows meets in exactly one grid cell,
+  and a retried task recomputes the same cells.
 
 Keys that are not hot go through an ordinary shuffle join, so no key is capped.
 """
@@ -97,8 +98,25 @@ def _key_literal(values: tuple) -> Column:
     return F.struct(*[F.lit(x).alias(f"k{i}") for i, x in enumerate(values)])
 
 
-def salt_buckets(rows: int, policy: JoinPolicy) -> int:
-    return max(2, min(policy.salt_buckets, -(-rows // policy.rows_per_bucket)))
+def salt_buckets(rows: int, policy: JoinPolicy, least: int = 2) -> int:
+    """Buckets for a hot key with ``rows`` rows on one side."""
+    return max(least, min(policy.salt_buckets, -(-rows // policy.rows_per_bucket)))
+
+
+_SALT_OTHER = "__salt_other"
+
+
+def _split_and_copy(df: DataFrame, keys: list[str], own: Column, other: Column, columns: list[str]) -> DataFrame:
+    """Give hot-key rows a bucket of their own (``own`` buckets, by row hash)
+    and one copy per bucket of the other side (``other`` buckets)."""
+    row_hash = F.xxhash64(*[F.col(c) for c in columns])
+    zero = F.lit(0).cast("long")
+    return df.withColumn(
+        _SALT, F.when(own.isNotNull(), F.pmod(row_hash, own)).otherwise(zero)
+    ).withColumn(
+        _SALT_OTHER,
+        F.explode(F.when(other.isNotNull(), F.sequence(zero, other - 1)).otherwise(F.array(zero))),
+    )
 
 
 def _salted(
@@ -109,25 +127,27 @@ def _salted(
     hot: list[tuple[tuple, int]],
     policy: JoinPolicy,
 ) -> tuple[DataFrame, DataFrame]:
-    # hot key -> its number of buckets, as a literal map of at most
+    values = [v for v, _ in hot]
+    small_rows = {
+        tuple(r[k] for k in small_keys): r["count"]
+        for r in small.where(_key_of(small_keys).isin([_key_literal(v) for v in values]))
+        .groupBy(*small_keys)
+        .count()
+        .collect()
+    }
+    # hot key -> buckets on each side, as literal maps of at most
     # max_hot_keys entries
-    pairs = []
-    for values, rows in hot:
-        pairs += [_key_literal(values), F.lit(salt_buckets(rows, policy)).cast("long")]
-    buckets = F.create_map(*pairs)
-    row_hash = F.xxhash64(*[F.col(c) for c in big.columns])
-    big_n = F.element_at(buckets, _key_of(big_keys))
-    big_s = big.withColumn(
-        _SALT, F.when(big_n.isNotNull(), F.pmod(row_hash, big_n)).otherwise(F.lit(0).cast("long"))
+    big_pairs, small_pairs = [], []
+    for v, rows in hot:
+        big_pairs += [_key_literal(v), F.lit(salt_buckets(rows, policy)).cast("long")]
+        small_pairs += [_key_literal(v), F.lit(salt_buckets(small_rows.get(v, 0), policy, least=1)).cast("long")]
+    big_n, small_n = F.create_map(*big_pairs), F.create_map(*small_pairs)
+    on_big, on_small = _key_of(big_keys), _key_of(small_keys)
+    big_s = _split_and_copy(
+        big, big_keys, F.element_at(big_n, on_big), F.element_at(small_n, on_big), big.columns
     )
-    small_n = F.element_at(buckets, _key_of(small_keys))
-    small_s = small.withColumn(
-        _SALT,
-        F.explode(
-            F.when(small_n.isNotNull(), F.sequence(F.lit(0).cast("long"), small_n - 1)).otherwise(
-                F.array(F.lit(0).cast("long"))
-            )
-        ),
+    small_s = _split_and_copy(
+        small, small_keys, F.element_at(small_n, on_small), F.element_at(big_n, on_small), small.columns
     )
     return big_s, small_s
 
@@ -170,7 +190,8 @@ def equi_join(
     if not hot:
         return big_nn.join(small_nn, cond(big_nn, small_nn), "inner")
     big_s, small_s = _salted(big_nn, small_nn, big_keys, small_keys, hot, policy)
-    joined = big_s.join(small_s, cond(big_s, small_s) & (big_s[_SALT] == small_s[_SALT]), "inner")
+    grid = (big_s[_SALT] == small_s[_SALT_OTHER]) & (big_s[_SALT_OTHER] == small_s[_SALT])
+    joined = big_s.join(small_s, cond(big_s, small_s) & grid, "inner")
     return joined.select(*[big_s[c] for c in big.columns], *[small_s[c] for c in small.columns])
 
 
