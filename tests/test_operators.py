@@ -105,3 +105,11 @@ def test_grid_salting_when_both_sides_are_heavy(spark):
     plain = big.join(small, big["k"] == small["k2"])
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
     assert salted.count() == 120 * 45 + 1
+
+
+def test_sessionize_survives_extreme_times(spark):
+    low, high = -(2**63) + 1, 2**63 - 2
+    rows = [("u", low), ("u", 0), ("u", 30_000), ("u", high)]
+    df = spark.createDataFrame(rows, "user string, t bigint")
+    got = {r.t: r.session_no for r in sessionize(df, "user", "t", 60_000).collect()}
+    assert got == {low: 1, 0: 2, 30_000: 2, high: 3}

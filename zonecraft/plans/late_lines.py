@@ -46,7 +46,9 @@ def late_lines(lines: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, entity: str
         .join(before_hour, "hour")
         .select(
             "t_us",
-            (F.greatest(F.col("prior_in_hour"), F.col("prior_hours_max")) - F.lit(delay_ms)).alias("watermark"),
+            F.try_subtract(F.greatest(F.col("prior_in_hour"), F.col("prior_hours_max")), F.lit(delay_ms)).alias(
+                "watermark"
+            ),
         )
     )
     marks = marks.withColumnRenamed("t_us", "__t_us")

@@ -28,7 +28,7 @@ def top_instants(reading_rows: DataFrame, step_rows: DataFrame, n: int = 20) ->
         F.col("key").alias("instant"),
         "accelerometer_rows",
         "step_rows",
-        (F.col("accelerometer_rows") * F.col("step_rows")).alias("pairs"),
+        zone.as_bigint(zone.product("accelerometer_rows", "step_rows")).alias("pairs"),
     )
     top = pairs.orderBy(F.desc("pairs"), F.asc("instant")).limit(n)
     # the window runs over the n rows that are left
@@ -52,7 +52,7 @@ def person_pairs(reading_rows: DataFrame, step_rows: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("s"))
     joined = equi_join(a, s, "t", "step_t")
     return joined.groupBy("email", "step_email").agg(
-        F.sum(F.col("a") * F.col("s")).alias("pairs"),
+        zone.as_bigint(F.sum(zone.product("a", "s"))).alias("pairs"),
         F.min("t").alias("first_instant"),
         F.max("t").alias("last_instant"),
     )
@@ -119,7 +119,7 @@ def training_size(customers: DataFrame, readings: DataFrame, steps: DataFrame) -
     a = (
         equi_join(per_user_time, d, "user", "__email")
         .groupBy(F.col("timestamp").alias("key"))
-        .agg(F.sum(F.col("n") * F.col("d")).alias("a"))
+        .agg(F.sum(zone.product("n", "d")).alias("a"))
     )
     readers = readings.where(F.col("user").isNotNull()).select(F.col("user").alias("__reader")).distinct()
     latest = zone.latest_customers(t)
@@ -131,7 +131,7 @@ def training_size(customers: DataFrame, readings: DataFrame, steps: DataFrame) -
     s = (
         equi_join(per_serial_time, k, "serialNumber", "__serial")
         .groupBy(F.col("sensorReadingTime").alias("key"))
-        .agg(F.sum(F.col("m") * F.col("k")).alias("s"))
+        .agg(F.sum(zone.product("m", "k")).alias("s"))
     )
     return a.join(s, "key").agg(
         F.coalesce(F.sum(F.col("a") * F.col("s")), F.lit(0)).cast("double").alias("estimated_rows")

@@ -126,18 +126,30 @@ def training_rows(
 # Row counts of the joins, from per-key counts, without building the joins.
 
 
+# Products of per-key counts can exceed 64 bits when one key is heavy on both
+# sides, so they are formed in 38-digit decimals; a total that does not fit a
+# BIGINT is reported as null instead of failing the job.
+WIDE = "decimal(38,0)"
+
+
+def product(a: str, b: str) -> F.Column:
+    return F.col(a).cast(WIDE) * F.col(b).cast(WIDE)
+
+
+def as_bigint(c: F.Column) -> F.Column:
+    return c.try_cast("long")
+
+
 def pair_count(left_counts: DataFrame, right_counts: DataFrame, left: str, right: str) -> DataFrame:
     """Per key, the product of two count columns (one row per shared key)."""
-    return left_counts.join(right_counts, "key").select(
-        "key", (F.col(left) * F.col(right)).alias("pairs")
-    )
+    return left_counts.join(right_counts, "key").select("key", product(left, right).alias("pairs"))
 
 
 def fanout(pairs: DataFrame, name: str) -> DataFrame:
     return pairs.agg(
         F.lit(name).alias("join_name"),
-        F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("predicted_rows"),
-        F.coalesce(F.max("pairs"), F.lit(0)).cast("long").alias("max_key_rows"),
+        as_bigint(F.coalesce(F.sum("pairs"), F.lit(0))).alias("predicted_rows"),
+        as_bigint(F.coalesce(F.max("pairs"), F.lit(0))).alias("max_key_rows"),
     )
 
 
@@ -211,7 +223,7 @@ def row_count(df: DataFrame) -> DataFrame:
 
 def pairs_total(pairs: DataFrame) -> DataFrame:
     """One-row frame ``n``: the sum of per-key products."""
-    return pairs.agg(F.coalesce(F.sum("pairs"), F.lit(0)).cast("long").alias("n"))
+    return pairs.agg(as_bigint(F.coalesce(F.sum("pairs"), F.lit(0))).alias("n"))
 
 
 def labelled_counts(parts: list[tuple[str, DataFrame]], label: str = "stage") -> DataFrame:

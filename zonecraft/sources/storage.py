@@ -27,6 +27,25 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
+def complete_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
+    """Subfolders of ``folder`` named ``prefix...`` that hold a committed write.
+
+    One listing of the folder plus one check per subfolder; used for
+    micro-batch output, which has one subfolder per batch.
+    """
+    if not exists(spark, folder):
+        return []
+    fs, p = _fs(spark, folder)
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix):
+            path = status.getPath().toString()
+            if is_complete(spark, path):
+                out.append(path)
+    return sorted(out)
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it (used for run manifests)."""
     fs, p = _fs(spark, path)
