@@ -15,11 +15,13 @@ _PICK = "__pick"
 
 
 def asc_nulls_last(c: str | Column) -> list[Column]:
+    """Sort keys for ascending order with nulls last."""
     col = F.col(c) if isinstance(c, str) else c
     return [col.isNull(), col]
 
 
 def desc_nulls_last(c: str | Column) -> list[Column]:
+    """Sort keys for descending order with nulls last."""
     col = F.col(c) if isinstance(c, str) else c
     # bitwise NOT reverses the order of 64-bit integers without overflow
     return [col.isNull(), F.bitwise_not(col.cast("long"))]

@@ -26,6 +26,7 @@ QUANTILE_ACCURACY = 10_000
 
 
 def distinct_users_per_day(readings: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Estimated distinct users per UTC day (HyperLogLog++, relative error rsd)."""
     r = readings.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
     return r.groupBy(utc_day("timestamp").alias("day")).agg(
         F.approx_count_distinct("user", rsd).cast("double").alias("users")
@@ -38,6 +39,7 @@ def approx_distinct_users_per_day(spark: SparkSession, tables_dir: str) -> DataF
 
 
 def magnitude_quantiles(readings: DataFrame, customers: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per consenting user: reading count and approximate p50 and p95 magnitude."""
     r = readings.where(
         F.col("timestamp").isNotNull() & F.col("x").isNotNull() & F.col("y").isNotNull() & F.col("z").isNotNull()
     ).select("user", magnitude().alias("m"))

@@ -25,6 +25,7 @@ _HOUR_US = 3_600_000_000
 
 
 def late_lines(lines: DataFrame, delay_ms: int = WATERMARK_DELAY_MS, entity: str = "accelerometer") -> DataFrame:
+    """Lines whose reading time is below the watermark of their file's arrival."""
     c = lf.classify_lines(lines.where(F.col("file_path").startswith(entity + "/"))).where("valid")
     rows = typed_line_columns(c, "line", [("timestamp", T.LongType())], ["file_path", "file_time", "line_no"])
     rows = rows.where(F.col("timestamp").isNotNull()).withColumn(

@@ -28,6 +28,7 @@ SCORE_CUTS = 1000
 
 
 def motion_features(rows: DataFrame) -> DataFrame:
+    """Add the acceleration magnitude and its deviation from 1 g (sway)."""
     m = F.sqrt(F.col("x") * F.col("x") + F.col("y") * F.col("y") + F.col("z") * F.col("z"))
     return rows.withColumn("magnitude", m).withColumn("sway", F.abs(m - F.lit(1.0)))
 

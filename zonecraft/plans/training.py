@@ -59,6 +59,7 @@ def person_pairs(reading_rows: DataFrame, step_rows: DataFrame) -> DataFrame:
 
 
 def cross_person_pairs(reading_rows: DataFrame, step_rows: DataFrame) -> DataFrame:
+    """Training pairs per (e-mail, step e-mail) where the two differ."""
     return person_pairs(reading_rows, step_rows).where(F.col("email") != F.col("step_email"))
 
 

@@ -133,10 +133,12 @@ WIDE = "decimal(38,0)"
 
 
 def product(a: str, b: str) -> F.Column:
+    """Product of two count columns, in 38-digit decimals."""
     return F.col(a).cast(WIDE) * F.col(b).cast(WIDE)
 
 
 def as_bigint(c: F.Column) -> F.Column:
+    """A wide count as BIGINT, or null when it does not fit."""
     return c.try_cast("long")
 
 
@@ -146,6 +148,7 @@ def pair_count(left_counts: DataFrame, right_counts: DataFrame, left: str, right
 
 
 def fanout(pairs: DataFrame, name: str) -> DataFrame:
+    """Predicted rows and largest single-key product of one join."""
     return pairs.agg(
         F.lit(name).alias("join_name"),
         as_bigint(F.coalesce(F.sum("pairs"), F.lit(0))).alias("predicted_rows"),
