@@ -21,13 +21,20 @@ def _zones(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
 
 
 def top_instants(reading_rows: DataFrame, step_rows: DataFrame, n: int = 20) -> DataFrame:
-    """The ``n`` instants with the most training pairs, ties by smaller instant."""
-    a = key_counts(reading_rows, "timestamp", "accelerometer_rows")
-    s = key_counts(step_rows, "sensorReadingTime", "step_rows")
+    """The ``n`` instants with the most training pairs, ties by smaller instant
+    (from zone rows)."""
+    r, q = zone.row_counts_by_email_time(reading_rows, step_rows)
+    return top_instants_from_counts(r, q, n)
+
+
+def top_instants_from_counts(reading_counts: DataFrame, step_counts: DataFrame, n: int = 20) -> DataFrame:
+    """Top instants from per-(e-mail, instant) row counts of the two sides."""
+    a = reading_counts.groupBy(F.col("timestamp").alias("key")).agg(F.sum("rows").alias("accelerometer_rows"))
+    s = step_counts.groupBy(F.col("sensorReadingTime").alias("key")).agg(F.sum("rows").alias("step_rows"))
     pairs = a.join(s, "key").select(
         F.col("key").alias("instant"),
-        "accelerometer_rows",
-        "step_rows",
+        F.col("accelerometer_rows").cast("long").alias("accelerometer_rows"),
+        F.col("step_rows").cast("long").alias("step_rows"),
         zone.as_bigint(zone.product("accelerometer_rows", "step_rows")).alias("pairs"),
     )
     top = pairs.orderBy(F.desc("pairs"), F.asc("instant")).limit(n)
@@ -36,20 +43,30 @@ def top_instants(reading_rows: DataFrame, step_rows: DataFrame, n: int = 20) ->
     return top.withColumn("rank", rank.cast("int"))
 
 
+def _landing(spark: SparkSession, tables_dir: str):
+    return tables.customers(spark, tables_dir), tables.readings(spark, tables_dir), tables.steps(spark, tables_dir)
+
+
 def hot_instants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The twenty instants that contribute most rows to the training table."""
-    z = _zones(spark, tables_dir)
-    return top_instants(z["accelerometer_trusted"], z["step_trainer_trusted"])
+    c, a, s = _landing(spark, tables_dir)
+    return top_instants_from_counts(zone.reading_counts(c, a), zone.step_counts(c, a, s))
 
 
 def person_pairs(reading_rows: DataFrame, step_rows: DataFrame) -> DataFrame:
-    """Training pairs per (e-mail, step e-mail), from per-instant counts."""
-    a = reading_rows.where(F.col("timestamp").isNotNull() & F.col("email").isNotNull()).groupBy(
-        "email", F.col("timestamp").alias("t")
-    ).agg(F.count(F.lit(1)).alias("a"))
-    s = step_rows.where(F.col("sensorReadingTime").isNotNull() & F.col("email").isNotNull()).groupBy(
-        F.col("email").alias("step_email"), F.col("sensorReadingTime").alias("step_t")
-    ).agg(F.count(F.lit(1)).alias("s"))
+    """Training pairs per (e-mail, step e-mail), from zone rows."""
+    r, q = zone.row_counts_by_email_time(reading_rows, step_rows)
+    return person_pairs_from_counts(r, q)
+
+
+def person_pairs_from_counts(reading_counts: DataFrame, step_counts: DataFrame) -> DataFrame:
+    """Training pairs per (e-mail, step e-mail) from per-(e-mail, instant)
+    counts: at each instant, a readings of one e-mail and s step rows of
+    another make a*s pairs."""
+    a = reading_counts.select("email", F.col("timestamp").alias("t"), F.col("rows").alias("a"))
+    s = step_counts.select(
+        F.col("email").alias("step_email"), F.col("sensorReadingTime").alias("step_t"), F.col("rows").alias("s")
+    )
     joined = equi_join(a, s, "t", "step_t")
     return joined.groupBy("email", "step_email").agg(
         zone.as_bigint(F.sum(zone.product("a", "s"))).alias("pairs"),
@@ -65,8 +82,9 @@ def cross_person_pairs(reading_rows: DataFrame, step_rows: DataFrame) -> DataFra
 
 def cross_person_training_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows that pair one person's reading with another's step row."""
-    z = _zones(spark, tables_dir)
-    return cross_person_pairs(z["accelerometer_trusted"], z["step_trainer_trusted"])
+    c, a, s = _landing(spark, tables_dir)
+    pairs = person_pairs_from_counts(zone.reading_counts(c, a), zone.step_counts(c, a, s))
+    return pairs.where(F.col("email") != F.col("step_email"))
 
 
 def same_person_rows(reading_rows: DataFrame, step_rows: DataFrame) -> DataFrame:
@@ -107,35 +125,18 @@ def ml_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
 def training_size(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
     """Row count of the training table computed before building any zone.
 
-    Trusted readings per instant are readings per (user, instant) times the
-    user's trusted records; trusted step rows per instant are step rows per
-    (serial, instant) times the serial's curated customers.  Only these
-    aggregates are joined.
+    The per-(e-mail, instant) counts of the two trusted zones are summed per
+    instant, and the table size is the sum over instants of their product.
+    Only aggregates are joined.
     """
-    t = zone.trusted_customers(customers)
-    d = key_counts(t, "email", "d").withColumnRenamed("key", "__email")
-    per_user_time = readings.where(F.col("timestamp").isNotNull() & F.col("user").isNotNull()).groupBy(
-        "user", "timestamp"
-    ).agg(F.count(F.lit(1)).alias("n"))
-    a = (
-        equi_join(per_user_time, d, "user", "__email")
-        .groupBy(F.col("timestamp").alias("key"))
-        .agg(F.sum(zone.product("n", "d")).alias("a"))
-    )
-    readers = readings.where(F.col("user").isNotNull()).select(F.col("user").alias("__reader")).distinct()
-    latest = zone.latest_customers(t)
-    curated = latest.join(readers, latest["email"] == readers["__reader"], "left_semi")
-    k = key_counts(curated, "serialNumber", "k").withColumnRenamed("key", "__serial")
-    per_serial_time = steps.where(F.col("sensorReadingTime").isNotNull() & F.col("serialNumber").isNotNull()).groupBy(
-        "serialNumber", "sensorReadingTime"
-    ).agg(F.count(F.lit(1)).alias("m"))
+    a = zone.reading_counts(customers, readings).groupBy(F.col("timestamp").alias("key")).agg(F.sum("rows").alias("a"))
     s = (
-        equi_join(per_serial_time, k, "serialNumber", "__serial")
+        zone.step_counts(customers, readings, steps)
         .groupBy(F.col("sensorReadingTime").alias("key"))
-        .agg(F.sum(zone.product("m", "k")).alias("s"))
+        .agg(F.sum("rows").alias("s"))
     )
     return a.join(s, "key").agg(
-        F.coalesce(F.sum(F.col("a") * F.col("s")), F.lit(0)).cast("double").alias("estimated_rows")
+        F.coalesce(F.sum(zone.product("a", "s")), F.lit(0)).cast("double").alias("estimated_rows")
     )
 
 

@@ -164,6 +164,65 @@ def customer_reading_pair_counts(trusted: DataFrame, trusted_reading_rows: DataF
     return pair_count(d, r, "d", "r")
 
 
+# ---------------------------------------------------------------------------
+# Per (e-mail, instant) counts of the trusted zones, from the landing tables.
+#
+# Analyses of the time join need only how many trusted reading rows and
+# trusted step rows each e-mail has at each instant.  These follow from
+# aggregates of the landing tables, so the zones need not be built row by row.
+
+
+def reading_counts(customers: DataFrame, readings: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Trusted reading rows per (email, timestamp), non-null timestamps:
+    readings of the user at that instant times the user's trusted records."""
+    d = key_counts(trusted_customers(customers), "email", "__d").withColumnRenamed("key", "__email")
+    n = (
+        readings.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
+        .groupBy("user", "timestamp")
+        .agg(F.count(F.lit(1)).alias("__n"))
+    )
+    joined = equi_join(n, d, "user", "__email", policy=policy)
+    return joined.select(F.col("user").alias("email"), "timestamp", (F.col("__n") * F.col("__d")).alias("rows"))
+
+
+def curated_serials(customers: DataFrame, readings: DataFrame) -> DataFrame:
+    """(email, serialNumber) of every curated customer: the latest trusted
+    record of each e-mail that has at least one reading."""
+    readers = readings.where(F.col("user").isNotNull()).select(F.col("user").alias("__reader")).distinct()
+    latest = latest_customers(trusted_customers(customers))
+    return latest.join(readers, latest["email"] == readers["__reader"], "left_semi").select("email", "serialNumber")
+
+
+def step_counts(
+    customers: DataFrame, readings: DataFrame, steps: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Trusted step rows per (email, sensorReadingTime), non-null times: step
+    rows of the e-mail's curated serial at that instant."""
+    k = curated_serials(customers, readings).select(F.col("email"), F.col("serialNumber").alias("__serial"))
+    m = (
+        steps.where(F.col("serialNumber").isNotNull() & F.col("sensorReadingTime").isNotNull())
+        .groupBy("serialNumber", "sensorReadingTime")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    joined = equi_join(m, k, "serialNumber", "__serial", policy=policy)
+    return joined.select("email", "sensorReadingTime", "rows")
+
+
+def row_counts_by_email_time(trusted_reading_rows: DataFrame, trusted_step_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The same two count tables from stored or built zone rows."""
+    r = (
+        trusted_reading_rows.where(F.col("timestamp").isNotNull() & F.col("email").isNotNull())
+        .groupBy("email", "timestamp")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    q = (
+        trusted_step_rows.where(F.col("sensorReadingTime").isNotNull() & F.col("email").isNotNull())
+        .groupBy("email", "sensorReadingTime")
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    return r, q
+
+
 # ---------------------------------------------------------------------------
 # Entry points over a folder of landing tables.
 
