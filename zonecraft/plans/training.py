@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..operators.joins import equi_join, key_counts, prefix_columns
+from ..operators.joins import equi_join, prefix_columns
 from ..sources import tables
 from . import zone
 
