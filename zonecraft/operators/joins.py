@@ -161,6 +161,7 @@ def equi_join(
     policy: JoinPolicy = DEFAULT_POLICY,
     allow_broadcast: bool = True,
     salt: bool = True,
+    small_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join ``big`` and ``small`` on equal keys.
 
@@ -168,7 +169,9 @@ def equi_join(
     share column names (rename with :func:`prefix_columns` first).  Null keys
     never match.  ``small`` is broadcast only when it has at most
     ``policy.broadcast_max_rows`` rows; otherwise both sides are shuffled on
-    the keys, with hot keys of ``big`` salted.
+    the keys, with hot keys of ``big`` salted.  ``small_bound``, a frame with
+    at least as many rows as ``small`` that is cheaper to count, can stand in
+    for ``small`` in the size check.
     """
     big_keys, small_keys = _as_list(big_keys), _as_list(small_keys)
     overlap = set(big.columns) & set(small.columns)
@@ -183,7 +186,8 @@ def equi_join(
             c = c & (b[bk] == s[sk])
         return c
 
-    if allow_broadcast and rows_at_most(small_nn, policy.broadcast_max_rows):
+    checked = small_nn if small_bound is None else small_bound
+    if allow_broadcast and rows_at_most(checked, policy.broadcast_max_rows):
         small_b = F.broadcast(small_nn)
         return big_nn.join(small_b, cond(big_nn, small_b), "inner")
     hot = hot_keys(big_nn, big_keys, policy) if salt else []

@@ -204,7 +204,9 @@ def step_counts(
         .groupBy("serialNumber", "sensorReadingTime")
         .agg(F.count(F.lit(1)).alias("rows"))
     )
-    joined = equi_join(m, k, "serialNumber", "__serial", policy=policy)
+    # the latest trusted records bound the curated ones and need no readings
+    bound = latest_customers(trusted_customers(customers)).where(F.col("serialNumber").isNotNull())
+    joined = equi_join(m, k, "serialNumber", "__serial", policy=policy, small_bound=bound)
     return joined.select("email", "sensorReadingTime", "rows")
 
 
