@@ -209,3 +209,11 @@ def test_analyses_over_stored_zones(spark):
     built = sorted(map(repr, training.cross_person_pairs(r, q).collect()))
     assert stored == built
     assert audits.near_misses(z["accelerometer_trusted"], z["step_trainer_trusted"]).count() == audits.near_misses(r, q).count()
+
+
+def test_plain_path_drops_the_file_scheme():
+    from zonecraft.sources.files import plain_path
+
+    assert plain_path("file:///tmp/x") == "/tmp/x"
+    assert plain_path("file:/tmp/x") == "/tmp/x"
+    assert plain_path("/tmp/x") == "/tmp/x"
