@@ -130,12 +130,11 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     signed = stored(docs.select("doc_id", signature_of(F.col("text")).alias("s")).select("doc_id", "s.*"), "signatures")
     worded = signed.where(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
     texts = worded.groupBy("content").agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("t")).select("content", "t.*")
+    texts = stored(texts, "distinct-texts")
     banded = texts.select("doc_id", F.explode("bands").alias("band"))
-    leaders = (
-        banded.groupBy("band")
-        .agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("leader"), F.count("*").alias("n"))
-        .where("n > 1")
-    )
+    # Leaders are stored before they are joined, so that Spark can split a large band over several tasks.
+    leaders = banded.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("leader"), F.count("*").alias("n"))
+    leaders = stored(leaders.where("n > 1").select("band", "leader"), "leaders")
     pairs = banded.join(leaders, "band").where("doc_id != leader")
     pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
     sketches = worded.select("doc_id", "sketch")

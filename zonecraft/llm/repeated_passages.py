@@ -96,9 +96,13 @@ def window_hashes(text: Column, spans: Column, size: int) -> Column:
 def repeated_spans(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """Per document with any, the ``spans`` of windows that occur again: first ``start`` and ``length`` in windows."""
     found = docs.select("doc_id", F.inline(stretches(F.col("text"), size)))
-    again = found.groupBy("run").count().where("count > 1").select("run")
+    # Counts are stored before they are joined, so that Spark can split a frequent run over several tasks.
+    again = stored(found.groupBy("run").count().where("count > 1").select("run"), "repeated-runs")
     candidates = stored(found.join(again, "run"), "stretches")
-    kinds = candidates.groupBy("run", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "length")).alias("one"))
+    kinds = stored(
+        candidates.groupBy("run", "whole").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "start", "length")).alias("one")),
+        "distinct-stretches",
+    )
     settled = candidates.join(kinds.where("n > 1").select("run", "whole"), ["run", "whole"]).select("doc_id", "start", "length")
 
     # Where one run lies in different stretches, some of their windows may still be the same.
@@ -107,7 +111,7 @@ def repeated_spans(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     windows = stored(
         docs.join(open_, "doc_id").select("doc_id", F.inline(window_hashes(F.col("text"), F.col("wanted"), size))), "windows"
     )
-    twice = windows.groupBy("hash", "check").count().where("count > 1").select("hash", "check")
+    twice = stored(windows.groupBy("hash", "check").count().where("count > 1").select("hash", "check"), "repeated-windows")
     single = windows.join(twice, ["hash", "check"]).select("doc_id", "start", F.lit(1).alias("length"))
     return settled.unionByName(single).groupBy("doc_id").agg(F.collect_list(F.struct("start", "length")).alias("spans"))
 
