@@ -9,7 +9,8 @@ from .storage import stored
 
 
 def _lowest(pairs: DataFrame) -> DataFrame:
-    return pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
+    """Every node's lowest neighbour or itself, stored so that a join with it can split a node with many neighbours."""
+    return stored(pairs.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low")), "lowest")
 
 
 def components(edges: DataFrame) -> DataFrame:

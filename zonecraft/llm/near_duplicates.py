@@ -27,7 +27,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
-SKETCH = 512
+SKETCH = 1024
 EMPTY = np.uint64(2**64 - 1)
 SIGNATURE = StructType().add("content", BinaryType()).add("bands", ArrayType(LongType())).add("sketch", BinaryType())
 
