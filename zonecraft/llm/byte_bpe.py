@@ -13,8 +13,9 @@ from __future__ import annotations
 
 import base64
 import os
+from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from .chunks import ChunkEncoder, slices, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 WORD = 256
+SLICE_BYTES = 4 << 20
 
 
 class RankQueue:
@@ -77,24 +79,31 @@ class ByteBpe:
             by_id[rank] = token
         self.tokens = pa.array(by_id, pa.binary())
         self.of_byte = np.array([ranks[bytes([b])] for b in range(256)], np.int32)
-        pairs = {}
-        for token, rank in ranks.items():
+
+    @cached_property
+    def pairs(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Pairs of tokens that merge, as sorted keys, their ranks, and the ranks to merge one at a time."""
+        keys, ranks = array("q"), array("i")
+        for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
-                left, right = ranks.get(token[:cut]), ranks.get(token[cut:])
+                left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
-                    pairs[left * self.size + right] = rank
-        self.pair_keys = np.array(sorted(pairs), np.int64)
-        self.pair_ranks = np.array([pairs[k] for k in self.pair_keys.tolist()], np.int32)
+                    keys.append(left * self.size + right)
+                    ranks.append(rank)
+        keys, ranks = np.array(keys, np.int64), np.array(ranks, np.int32)
+        order = np.argsort(keys)
+        keys, ranks = keys[order], ranks[order]
         # A merge whose result can take part in a lower-ranked pair must be done one at a time per pre-token.
         lowest = np.full(self.size, NO_RANK, np.int64)
-        np.minimum.at(lowest, self.pair_keys // self.size, self.pair_ranks)
-        np.minimum.at(lowest, self.pair_keys % self.size, self.pair_ranks)
-        self.one_by_one = lowest < np.arange(self.size)
+        np.minimum.at(lowest, keys // self.size, ranks)
+        np.minimum.at(lowest, keys % self.size, ranks)
+        return keys, ranks, lowest < np.arange(self.size)
 
     def _pair_rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        known, ranks, _ = self.pairs
         keys = left.astype(np.int64) * self.size + right
-        at = np.minimum(np.searchsorted(self.pair_keys, keys), len(self.pair_keys) - 1)
-        return np.where(self.pair_keys[at] == keys, self.pair_ranks[at], NO_RANK)
+        at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+        return np.where(known[at] == keys, ranks[at], NO_RANK)
 
     def encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all pre-tokens in a row, and how many each has."""
@@ -112,6 +121,7 @@ class ByteBpe:
         alive = np.ones(n + 1, bool)
         rank_at = np.full(n + 1, NO_RANK, np.int32)
         queue = RankQueue(self.size)
+        one_by_one = self.pairs[2]
 
         whole = np.fromiter((self.ranks.get(p, -1) for p in pieces), np.int64, len(pieces))
         done = whole >= 0
@@ -127,7 +137,7 @@ class ByteBpe:
             at = at[rank_at[at] == rank]
             if not len(at):
                 continue
-            if self.one_by_one[rank]:
+            if one_by_one[rank]:
                 rest = np.append(False, piece[at[1:]] == piece[at[:-1]])
                 queue.push(rank_at[at[rest]], at[rest])
                 at = at[~rest]
@@ -191,24 +201,24 @@ def ship_ranks(spark: SparkSession, ranks_file: str) -> str:
     return ranks_file.rstrip("/").rpartition("/")[2]
 
 
-def token_ids(text: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> Column:
-    """Token ids of each whole text as ``array<int>``; a null or empty text has none.
+def tokens_of(text: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> Column:
+    """A struct of each whole text's ``token_ids`` and of the bytes they decode to, ``decoded``.
 
-    Each match of ``pattern`` is encoded by itself.  Strings of special tokens
-    are ordinary text.  ``pattern`` must not match across the place where
-    white space begins, apart from runs of white space.
+    A null or empty text has no ids. Each match of ``pattern`` is encoded by
+    itself; strings of special tokens are ordinary text. ``pattern`` must not match
+    across a place where ASCII white space begins, apart from runs of white space.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        _, encoder = _tokenizer(ranks_name, pattern)
+        bpe, encoder = _tokenizer(ranks_name, pattern)
         for batch in batches:
-            parts = []
-            for texts in slices(batch):
+            parts = [(pa.array([], pa.list_(pa.int32())), pa.array([], pa.binary()))]
+            for texts in slices(batch, SLICE_BYTES):
                 ids, lengths = encoder(texts)
                 ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                parts.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
+                parts.append((pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())), bpe.decode(ids, lengths)))
+            yield pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["token_ids", "decoded"])
 
     return encode(text)
 
@@ -229,8 +239,7 @@ def token_bytes(ids: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> C
 def encoded_documents(docs: DataFrame, ranks_file: str) -> DataFrame:
     """``doc_id`` with the ``token_ids`` of its whole text and their ``decoded`` bytes."""
     name = ship_ranks(docs.sparkSession, ranks_file)
-    coded = docs.select("doc_id", token_ids(F.col("text"), name).alias("token_ids"))
-    return coded.select("doc_id", "token_ids", token_bytes(F.col("token_ids"), name).alias("decoded"))
+    return docs.select("doc_id", tokens_of(F.col("text"), name).alias("tokens")).select("doc_id", "tokens.*")
 
 
 def tokenized_documents(spark: SparkSession, tables_dir: str, ranks_file: str | None = None) -> DataFrame:

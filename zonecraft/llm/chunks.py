@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 
 ASCII_SPACE = np.zeros(256, bool)
 ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
-# White space outside ASCII, and the separators U+001C to U+001F. A run that mixes
+# White space outside ASCII and the separators U+001C to U+001F. A run that mixes
 # them with ASCII white space must not be cut, so such texts stay whole.
 OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
 
@@ -68,7 +68,7 @@ class ChunkEncoder:
     memory starts anew, so a worker's memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = 1_000_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = 500_000):
         self.encode = encode
         self.max_chunks = max_chunks
         self._forget()
