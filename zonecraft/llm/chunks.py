@@ -1,7 +1,8 @@
-"""Cut texts at ASCII white space so that every distinct chunk is tokenized once.
+"""Cut texts into chunks so that every distinct chunk is tokenized once.
 
-Tokenizers that never join characters across white space give each chunk the
-same ids wherever it occurs.  A corpus has far fewer distinct chunks than
+Texts are cut where ASCII white space begins and where a sentence mark follows
+an ASCII letter. Tokenizers that never join characters across such places give
+each chunk the same ids wherever it occurs.  A corpus has far fewer distinct chunks than
 chunks, so a batch is cut, its distinct chunks are encoded, and the ids are
 put back in order with array operations.
 """
@@ -16,6 +17,9 @@ import pyarrow.compute as pc
 
 ASCII_SPACE = np.zeros(256, bool)
 ASCII_SPACE[[9, 10, 11, 12, 13, 32]] = True
+ASCII_LETTER = np.array([chr(b).isalpha() and b < 128 for b in range(256)])
+SENTENCE_MARK = np.zeros(256, bool)
+SENTENCE_MARK[list(b".,;:!?")] = True
 # White space outside ASCII and the separators U+001C to U+001F. A run that mixes
 # them with ASCII white space must not be cut, so such texts stay whole.
 OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
@@ -50,7 +54,7 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     data, offsets = text_bytes(texts)
     space = ASCII_SPACE[data]
     cut = np.zeros(len(data) + 1, bool)
-    cut[1:-1] = space[1:] & ~space[:-1]
+    cut[1:-1] = (space[1:] & ~space[:-1]) | (SENTENCE_MARK[data[1:]] & ASCII_LETTER[data[:-1]])
     for k in np.flatnonzero(pc.match_substring_regex(texts, OTHER_SPACE).to_numpy(zero_copy_only=False)):
         cut[offsets[k] : offsets[k + 1]] = False
     cut[offsets] = True
@@ -64,12 +68,19 @@ def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 class ChunkEncoder:
     """Ids of whole texts from a function that encodes a list of distinct chunks.
 
-    The ids of chunks seen before are kept, up to ``max_chunks``; then the
-    memory starts anew, so a worker's memory stays bounded.
+    ``plain`` brings chunks with the same ids into one form. The ids of chunks
+    seen before are kept, up to ``max_chunks``; then the memory starts anew, so
+    a worker's memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_chunks: int = 500_000):
+    def __init__(
+        self,
+        encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]],
+        plain: Callable[[str], str] = str,
+        max_chunks: int = 500_000,
+    ):
         self.encode = encode
+        self.plain = plain
         self.max_chunks = max_chunks
         self._forget()
 
@@ -81,7 +92,8 @@ class ChunkEncoder:
     def _places(self, distinct: list[str]) -> np.ndarray:
         if len(self.known) + len(distinct) > self.max_chunks:
             self._forget()
-        new = [c for c in distinct if c not in self.known]
+        distinct = list(map(self.plain, distinct))
+        new = [c for c in dict.fromkeys(distinct) if c not in self.known]
         if new:
             ids, lengths = self.encode(new)
             self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))

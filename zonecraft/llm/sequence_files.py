@@ -22,6 +22,7 @@ import uuid
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -30,12 +31,13 @@ from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .chunks import ChunkEncoder, slices
+from .chunks import ChunkEncoder, gather, slices
 from .storage import shared_path, stored
 
 SEQUENCE_LENGTH = 2048
 BATCH_SEQUENCES = 256
 END_ID = 1
+WORD_END = "</w>"
 DOC = pa.struct([("doc_id", pa.int64()), ("start", pa.int32())])
 
 
@@ -47,16 +49,35 @@ def _encoder(file_name: str) -> tuple[ChunkEncoder, type]:
     tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
     tokenizer.encode_special_tokens = True
 
+    ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+    ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+
+    def each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        lengths = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
+
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, lengths = [], np.zeros(len(chunks), np.int64)
-        for start in range(0, len(chunks), 10_000):
-            for k, e in enumerate(tokenizer.encode_batch_fast(chunks[start : start + 10_000], add_special_tokens=False), start):
-                found = e.ids
-                ids.append(np.array(found, np.int32))
-                lengths[k] = len(found)
-        return np.concatenate([np.zeros(0, np.int32), *ids]), lengths
-
-    return ChunkEncoder(encode), np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+        is_word = np.fromiter(map(str.isalpha, chunks), bool, len(chunks))
+        words = [c for c, w in zip(chunks, is_word) if w]
+        # Words are encoded many at a time; the last token of each is marked as such.
+        ids, _ = each([" ".join(words[k : k + 1000]) for k in range(0, len(words), 1000)])
+        lengths = np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
+        if len(lengths) != len(words):
+            return each(chunks)
+        other_ids, other_lengths = each([c for c, w in zip(chunks, is_word) if not w])
+        sizes, starts = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
+        sizes[is_word], sizes[~is_word] = lengths, other_lengths
+        starts[is_word] = np.cumsum(lengths) - lengths
+        starts[~is_word] = len(ids) + np.cumsum(other_lengths) - other_lengths
+        return gather(np.concatenate([ids, other_ids]), starts, sizes), sizes
+
+    def plain(chunk: str) -> str:
+        """The tokenizer ignores white space and case; outside ASCII, case is left to it."""
+        chunk = chunk.strip("\t\n\v\f\r ")
+        return chunk.lower() if chunk.isascii() else chunk
+
+    return ChunkEncoder(encode, plain, 800_000), np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
 
 def _file(path: str) -> tuple[fs.FileSystem, str]:
