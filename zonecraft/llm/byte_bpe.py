@@ -30,7 +30,7 @@ from .chunks import ChunkEncoder, slices, text_bytes
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NO_RANK = np.iinfo(np.int32).max
 WORD = 256
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 
 class RankQueue:
@@ -175,10 +175,14 @@ def read_ranks(lines: Iterator[bytes]) -> dict[bytes, int]:
     return {base64.b64decode(token): int(rank) for token, rank in (x.split() for x in lines if x.strip())}
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(file_name: str, pattern: str) -> tuple[ByteBpe, ChunkEncoder]:
+@lru_cache(maxsize=1)
+def _vocabulary(file_name: str) -> ByteBpe:
     with open(SparkFiles.get(file_name), "rb") as lines:
-        bpe = ByteBpe(read_ranks(lines))
+        return ByteBpe(read_ranks(lines))
+
+
+def chunk_encoder(bpe: ByteBpe, pattern: str) -> ChunkEncoder:
+    """Encodes whole texts by ``bpe``, each match of ``pattern`` by itself."""
     split = regex.compile(pattern)
 
     def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -192,7 +196,7 @@ def _tokenizer(file_name: str, pattern: str) -> tuple[ByteBpe, ChunkEncoder]:
         ends = np.concatenate([[0], np.cumsum(lengths)])[np.concatenate([[0], np.cumsum(per_chunk)])]
         return ids, np.diff(ends)
 
-    return bpe, ChunkEncoder(encode)
+    return ChunkEncoder(encode)
 
 
 def ship_ranks(spark: SparkSession, ranks_file: str) -> str:
@@ -211,7 +215,8 @@ def tokens_of(text: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> Co
 
     @F.arrow_udf("struct<token_ids: array<int>, decoded: binary>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe, encoder = _tokenizer(ranks_name, pattern)
+        bpe = _vocabulary(ranks_name)
+        encoder = chunk_encoder(bpe, pattern)
         for batch in batches:
             parts = [(pa.array([], pa.list_(pa.int32())), pa.array([], pa.binary()))]
             for texts in slices(batch, SLICE_BYTES):
@@ -223,12 +228,12 @@ def tokens_of(text: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> Co
     return encode(text)
 
 
-def token_bytes(ids: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> Column:
+def token_bytes(ids: Column, ranks_name: str) -> Column:
     """The bytes that an array of token ids stands for; null or no ids give no bytes."""
 
     @F.arrow_udf("binary")
     def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        bpe, _ = _tokenizer(ranks_name, pattern)
+        bpe = _vocabulary(ranks_name)
         for batch in batches:
             lengths = batch.value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
             yield bpe.decode(batch.flatten().to_numpy(zero_copy_only=False), lengths)

@@ -21,7 +21,6 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -41,7 +40,6 @@ WORD_END = "</w>"
 DOC = pa.struct([("doc_id", pa.int64()), ("start", pa.int32())])
 
 
-@lru_cache(maxsize=2)
 def _encoder(file_name: str) -> tuple[ChunkEncoder, type]:
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer

@@ -10,7 +10,7 @@ from .chunks import ASCII_SPACE, text_bytes
 
 BASE = np.uint64(0x9E3779B97F4A7C15)
 BASE_INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
 
 # Every ASCII byte that is neither a letter nor a digit separates folded words.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
