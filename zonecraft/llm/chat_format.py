@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 ASSISTANT = "assistant"
 CONTROL = r"(/?s>|/?INST\])"
 TURN_END = r"</s>|\[/INST\]"
-FIRST_SEQ = F.lit(-(2**63)).cast("long")
+FIRST_SEQ = -(2**63)
 
 
 def escape(text: Column) -> Column:
@@ -49,13 +49,13 @@ def fold_events(events: DataFrame) -> DataFrame:
     The role is that of the earliest event that has one, or empty. Events with
     the same ``seq`` apply in the order of their text; a missing ``seq`` comes first.
     """
-    seq = F.coalesce(F.col("seq"), FIRST_SEQ)
+    seq = F.coalesce(F.col("seq"), F.lit(FIRST_SEQ))
     folded = events.groupBy("conv_id", "message").agg(
         F.max(F.when(F.col("kind").isin("edit", "regenerate"), seq)).alias("reset"),
         F.min_by("role", F.when(F.col("role").isNotNull(), seq)).alias("role"),
         F.collect_list(F.struct(seq.alias("seq"), F.coalesce("text", F.lit("")).alias("text"))).alias("parts"),
     )
-    since = F.coalesce(F.col("reset"), FIRST_SEQ)
+    since = F.coalesce(F.col("reset"), F.lit(FIRST_SEQ))
     live = F.filter(F.array_sort("parts"), lambda p: p["seq"] >= since)
     return folded.select(
         "conv_id", "message", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(live, lambda p: p["text"]), "").alias("text")
