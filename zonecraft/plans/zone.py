@@ -12,7 +12,6 @@ that need anonymous rows select columns (see
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -247,7 +246,7 @@ def accelerometer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> Da
 def customer_trusted_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curated customers: one row per trusted e-mail with a trusted reading."""
     c, a, _ = _landing(spark, tables_dir)
-    t = trusted_customers(c).persist(StorageLevel.MEMORY_AND_DISK)
+    t = trusted_customers(c)
     return curated_customers(t, trusted_readings(a, t))
 
 
@@ -259,18 +258,15 @@ def step_trainer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> Dat
 def zone_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All five zone tables over one folder of landing tables.
 
-    Each intermediate stage feeds a later join's size check and several
-    consumers, so it is persisted (memory, spilling to disk) and computed
-    once; a lost executor's blocks are recomputed from lineage.  For runs over
-    large inputs, :func:`zonecraft.plans.zone_run.zone_run` stores each stage
-    instead.
+    The tables are computed from the landing tables each time they are read.
+    Where several are needed, :func:`zonecraft.plans.zone_run.zone_run` stores
+    each stage and builds the next from it.
     """
-    level = StorageLevel.MEMORY_AND_DISK
     c, a, s = _landing(spark, tables_dir)
-    t = trusted_customers(c).persist(level)
-    r = trusted_readings(a, t).persist(level)
-    k = curated_customers(t, r).persist(level)
-    q = trusted_steps(s, k).persist(level)
+    t = trusted_customers(c)
+    r = trusted_readings(a, t)
+    k = curated_customers(t, r)
+    q = trusted_steps(s, k)
     return {"customer_trusted": t, "accelerometer_trusted": r, "customers_curated": k,
             "step_trainer_trusted": q, "machine_learning_curated": training_rows(r, q)}
 
@@ -360,207 +356,6 @@ def join_fanout_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out
 
 
-# ---------------------------------------------------------------------------
-# Per (e-mail, instant) counts of the trusted zones, from the landing tables.
-#
-# Analyses of the time join need only how many trusted reading rows and
-# trusted step rows each e-mail has at each instant.  These follow from
-# aggregates of the landing tables, so the zones need not be built row by row.
-
-
-def reading_counts(customers: DataFrame, readings: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Trusted reading rows per (email, timestamp), non-null timestamps:
-    readings of the user at that instant times the user's trusted records."""
-    d = key_counts(trusted_customers(customers), "email", "__d").withColumnRenamed("key", "__email")
-    n = (
-        readings.where(F.col("user").isNotNull() & F.col("timestamp").isNotNull())
-        .groupBy("user", "timestamp")
-        .agg(F.count(F.lit(1)).alias("__n"))
-    )
-    joined = equi_join(n, d, "user", "__email", policy=policy)
-    return joined.select(F.col("user").alias("email"), "timestamp", (F.col("__n") * F.col("__d")).alias("rows"))
-
-
-def curated_serials(customers: DataFrame, readings: DataFrame) -> DataFrame:
-    """(email, serialNumber) of every curated customer: the latest trusted
-    record of each e-mail that has at least one reading."""
-    readers = readings.where(F.col("user").isNotNull()).select(F.col("user").alias("__reader")).distinct()
-    latest = latest_customers(trusted_customers(customers))
-    return latest.join(readers, latest["email"] == readers["__reader"], "left_semi").select("email", "serialNumber")
-
-
-def step_counts(
-    customers: DataFrame, readings: DataFrame, steps: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
-) -> DataFrame:
-    """Trusted step rows per (email, sensorReadingTime), non-null times: step
-    rows of the e-mail's curated serial at that instant."""
-    k = curated_serials(customers, readings).select(F.col("email"), F.col("serialNumber").alias("__serial"))
-    m = (
-        steps.where(F.col("serialNumber").isNotNull() & F.col("sensorReadingTime").isNotNull())
-        .groupBy("serialNumber", "sensorReadingTime")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    joined = equi_join(m, k, "serialNumber", "__serial", policy=policy)
-    return joined.select("email", "sensorReadingTime", "rows")
-
-
-def row_counts_by_email_time(trusted_reading_rows: DataFrame, trusted_step_rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The same two count tables from stored or built zone rows."""
-    r = (
-        trusted_reading_rows.where(F.col("timestamp").isNotNull() & F.col("email").isNotNull())
-        .groupBy("email", "timestamp")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    q = (
-        trusted_step_rows.where(F.col("sensorReadingTime").isNotNull() & F.col("email").isNotNull())
-        .groupBy("email", "sensorReadingTime")
-        .agg(F.count(F.lit(1)).alias("rows"))
-    )
-    return r, q
-
-
-# ---------------------------------------------------------------------------
-# Entry points over a folder of landing tables.
-
-
-def _landing(spark: SparkSession, tables_dir: str):
-    return tables.customers(spark, tables_dir), tables.readings(spark, tables_dir), tables.steps(spark, tables_dir)
-
-
-def customer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted customer zone from the customer landing table."""
-    return trusted_customers(tables.customers(spark, tables_dir))
-
-
-def accelerometer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted accelerometer zone: readings of research-consenting customers."""
-    c, a, _ = _landing(spark, tables_dir)
-    return trusted_readings(a, trusted_customers(c))
-
-
-def customer_trusted_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated customers: one row per trusted e-mail with a trusted reading."""
-    c, a, _ = _landing(spark, tables_dir)
-    t = trusted_customers(c).persist(StorageLevel.MEMORY_AND_DISK)
-    return curated_customers(t, trusted_readings(a, t))
-
-
-def step_trainer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Trusted step-trainer zone: step rows of curated customers' devices."""
-    return zone_tables(spark, tables_dir)["step_trainer_trusted"]
-
-
-def zone_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """All five zone tables over one folder of landing tables.
-
-    Each intermediate stage feeds a later join's size check and several
-    consumers, so it is persisted (memory, spilling to disk) and computed
-    once; a lost executor's blocks are recomputed from lineage.  For runs over
-    large inputs, :func:`zonecraft.plans.zone_run.zone_run` stores each stage
-    instead.
-    """
-    level = StorageLevel.MEMORY_AND_DISK
-    c, a, s = _landing(spark, tables_dir)
-    t = trusted_customers(c).persist(level)
-    r = trusted_readings(a, t).persist(level)
-    k = curated_customers(t, r).persist(level)
-    q = trusted_steps(s, k).persist(level)
-    return {"customer_trusted": t, "accelerometer_trusted": r, "customers_curated": k,
-            "step_trainer_trusted": q, "machine_learning_curated": training_rows(r, q)}
-
-
-def machine_learning_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Training table: trusted readings and step rows at the same millisecond."""
-    return zone_tables(spark, tables_dir)["machine_learning_curated"]
-
-
-def row_count(df: DataFrame) -> DataFrame:
-    """One-row frame ``n``: the number of rows of ``df``."""
-    return df.agg(F.count(F.lit(1)).cast("long").alias("n"))
-
-
-def pairs_total(pairs: DataFrame) -> DataFrame:
-    """One-row frame ``n``: the sum of per-key products."""
-    return pairs.agg(as_bigint(F.coalesce(F.sum("pairs"), F.lit(0))).alias("n"))
-
-
-def labelled_counts(parts: list[tuple[str, DataFrame]], label: str = "stage") -> DataFrame:
-    """Union one-row count frames into ``(label, row_count)`` rows."""
-    out = None
-    for name, df in parts:
-        row = df.select(F.lit(name).alias(label), F.col("n").cast("long").alias("row_count"))
-        out = row if out is None else out.unionByName(row)
-    return out
-
-
-def per_key_products(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> dict[str, DataFrame]:
-    """Per-key row products that give the size of every zone join.
-
-    ``accelerometer_trusted``: per e-mail, trusted records x readings;
-    ``customer_accelerometer_pairs``: per e-mail, trusted records x trusted
-    reading rows; ``step_trainer_trusted``: per serial, step rows x curated
-    customers; ``machine_learning_curated``: per instant, trusted reading rows
-    x trusted step rows.  All come from aggregates of the landing tables.
-    """
-    t = trusted_customers(customers)
-    d = key_counts(t, "email", "d")
-    n = key_counts(readings, "user", "n")
-    dn = d.join(n, "key").select("key", "d", product("d", "n").alias("dn"))
-    k = key_counts(curated_serials(customers, readings), "serialNumber", "k")
-    m = key_counts(steps, "serialNumber", "m")
-    a = reading_counts(customers, readings).groupBy(F.col("timestamp").alias("key")).agg(F.sum("rows").alias("a"))
-    s = step_counts(customers, readings, steps).groupBy(F.col("sensorReadingTime").alias("key")).agg(
-        F.sum("rows").alias("s")
-    )
-    return {
-        "accelerometer_trusted": dn.select("key", F.col("dn").alias("pairs")),
-        "customer_accelerometer_pairs": dn.select("key", (F.col("d").cast(WIDE) * F.col("dn")).alias("pairs")),
-        "step_trainer_trusted": pair_count(m, k, "m", "k"),
-        "machine_learning_curated": pair_count(a, s, "a", "s"),
-    }
-
-
-def stage_row_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Stage counts of the zone pipeline over a folder of landing tables.
-
-    Every count comes from aggregates of the landing tables (per-key count
-    products for the joins), so no zone table is built.
-    """
-    c, a, s = _landing(spark, tables_dir)
-    products = per_key_products(c, a, s)
-    return labelled_counts(
-        [
-            ("customer_landing", row_count(c)),
-            ("customer_trusted", row_count(trusted_customers(c))),
-            ("accelerometer_trusted", pairs_total(products["accelerometer_trusted"])),
-            ("customer_accelerometer_pairs", pairs_total(products["customer_accelerometer_pairs"])),
-            ("customers_curated", row_count(curated_serials(c, a))),
-            ("step_trainer_landing", row_count(s)),
-            ("step_trainer_trusted", pairs_total(products["step_trainer_trusted"])),
-            ("machine_learning_curated", pairs_total(products["machine_learning_curated"])),
-        ]
-    )
-
-
-def join_fanout_estimate(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted row counts of the zone joins from per-key counts, with the
-    largest single-key product, to catch row explosion before a run."""
-    c, a, s = _landing(spark, tables_dir)
-    t = trusted_customers(c)
-    accel = pair_count(key_counts(t, "email", "d"), key_counts(a, "user", "n"), "d", "n")
-    r = trusted_readings(a, t)
-    k = curated_customers(t, r)
-    q = trusted_steps(s, k)
-    steps = pair_count(key_counts(s, "serialNumber", "n"), key_counts(k, "serialNumber", "k"), "n", "k")
-    ml = pair_count(key_counts(r, "timestamp", "a"), key_counts(q, "sensorReadingTime", "s"), "a", "s")
-    return (
-        fanout(accel, "accelerometer_trusted")
-        .unionByName(fanout(customer_reading_pair_counts(t, r), "customer_accelerometer_pairs"))
-        .unionByName(fanout(steps, "step_trainer_trusted"))
-        .unionByName(fanout(ml, "machine_learning_curated"))
-    )
-
-
 # ---------------------------------------------------------------------------
 # Reference SQL (DuckDB dialect) over the landing tables registered as views.
 # Tests compare the jobs above with these statements.

@@ -35,8 +35,6 @@ SCAN_SCHEMAS = {
     "step_trainer": STEP_SCHEMA,
 }
 
-# Most undeclared field names a scan will turn into columns.
-MAX_EXTRA_FIELDS = 256
 
 
 def entity_of(path: str = "file_path"):
@@ -92,8 +90,8 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
 def extra_fields(valid_lines: DataFrame, entity: str) -> list[str]:
     """Undeclared field names found in valid lines, known ones first.
 
-    Like schema inference, this reads the data once; the names are
-    de-duplicated in a distributed aggregate and their number is bounded.
+    Like schema inference, this reads the data once, and the names, each of
+    which becomes a column, are de-duplicated in a distributed aggregate.
     """
     declared = set(DECLARED_FIELDS[entity]) | set(SCAN_SCHEMAS[entity].names)
     # Keys that differ from a known column only in case are misspellings of
@@ -104,12 +102,9 @@ def extra_fields(valid_lines: DataFrame, entity: str) -> list[str]:
         .where(~F.lower(F.col("field")).isin(*folded))
         .distinct()
         .orderBy("field")
-        .limit(MAX_EXTRA_FIELDS + 1)
         .collect()
     )
     found = [r[0] for r in names]
-    if len(found) > MAX_EXTRA_FIELDS:
-        raise ValueError(f"more than {MAX_EXTRA_FIELDS} undeclared fields in {entity} files")
     known = KNOWN_EXTRA_FIELDS[entity]
     return known + [f for f in found if f not in known]
 
