@@ -218,12 +218,12 @@ def tokens_of(text: Column, ranks_name: str, pattern: str = SPLIT_PATTERN) -> Co
         bpe = _vocabulary(ranks_name)
         encoder = chunk_encoder(bpe, pattern)
         for batch in batches:
-            parts = [(pa.array([], pa.list_(pa.int32())), pa.array([], pa.binary()))]
+            # Each slice's tokens go out before the next is encoded.
             for texts in slices(batch, SLICE_BYTES):
                 ids, lengths = encoder(texts)
                 ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                parts.append((pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32())), bpe.decode(ids, lengths)))
-            yield pa.StructArray.from_arrays([pa.concat_arrays(column) for column in zip(*parts)], ["token_ids", "decoded"])
+                lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(ids, pa.int32()))
+                yield pa.StructArray.from_arrays([lists, bpe.decode(ids, lengths)], ["token_ids", "decoded"])
 
     return encode(text)
 

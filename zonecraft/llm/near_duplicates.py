@@ -95,8 +95,7 @@ def _describe(texts: pa.Array) -> pa.Array:
 def signature_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
     """Content hash, band keys and sketch of each whole text; null for a text without words."""
     for batch in batches:
-        parts = [_describe(texts) for texts in slices(batch, SLICE_BYTES)]
-        yield pa.concat_arrays(parts) if parts else _describe(pa.array([], pa.string()))
+        yield from map(_describe, slices(batch, SLICE_BYTES))
 
 
 @F.arrow_udf(DoubleType())

@@ -23,6 +23,7 @@ from .storage import stored
 from .words import SLICE_BYTES, RangeHash, word_hashes
 
 PASSAGE_WORDS = 35
+CUT_ROWS = 500
 POSITION_BITS = np.uint64(28)
 
 
@@ -68,8 +69,7 @@ def stretches(text: Column, size: int) -> Column:
     @F.arrow_udf("array<struct<run: bigint, whole: bigint, start: int, length: int>>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            parts = [_stretches(texts, size) for texts in slices(batch, SLICE_BYTES)]
-            yield pa.concat_arrays(parts) if parts else _stretches(pa.array([], pa.string()), size)
+            yield from (_stretches(texts, size) for texts in slices(batch, SLICE_BYTES))
 
     return find(text)
 
@@ -143,10 +143,13 @@ def without_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
     """
 
     @F.arrow_udf("struct<text: string, n_words: bigint, n_removed: bigint>")
-    def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
-        rows = [(None, 0, 0) if t.as_py() is None else _cut(t.as_py(), s.as_py(), size) for t, s in zip(texts, spans)]
-        columns = [pa.array([r[k] for r in rows], kind) for k, kind in enumerate((pa.string(), pa.int64(), pa.int64()))]
-        return pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
+    def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for texts, spans in batches:
+            for k in range(0, len(texts), CUT_ROWS):
+                pairs = zip(texts[k : k + CUT_ROWS], spans[k : k + CUT_ROWS])
+                rows = [(None, 0, 0) if t.as_py() is None else _cut(t.as_py(), s.as_py(), size) for t, s in pairs]
+                columns = [pa.array(c, kind) for c, kind in zip(zip(*rows), (pa.string(), pa.int64(), pa.int64()))]
+                yield pa.StructArray.from_arrays(columns, ["text", "n_words", "n_removed"])
 
     spans = repeated_spans(docs.select("doc_id", "text"), size).toDF("__id", "__spans")
     joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left").withColumn("__cut", cut("text", "__spans"))
