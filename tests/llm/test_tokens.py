@@ -19,7 +19,7 @@ WORD_BPE = os.path.join(FOLDER, "word_bpe_49k.json")
 @pytest.fixture(scope="module")
 def texts():
     more = {1: prose(1, 300), 2: prose(2, 50, "fr"), 3: "a" * 5001, 4: "ab" * 999, 5: "it's  they'll\t\r\n 123,456 ?!… x.y,z", 6: prose(1, 300)}
-    return more | odd_texts() | {7: "THE <|endoftext|> mark,̈ İ É"}
+    return more | odd_texts() | {8: "a \u2003 b\u3000 c \u1680x\u00a0 y\x85 q \u2028\n r\u205f  s \u202f."} | {7: "THE <|endoftext|> mark,̈ İ É"}
 
 
 def test_ids_match_tiktoken_and_decode_to_the_text(spark, texts):

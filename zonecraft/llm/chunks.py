@@ -22,7 +22,7 @@ SENTENCE_MARK = np.zeros(256, bool)
 SENTENCE_MARK[list(b".,;:!?")] = True
 # White space outside ASCII and the separators U+001C to U+001F. A run that mixes
 # them with ASCII white space must not be cut, so such texts stay whole.
-OTHER_SPACE = "[\x1c-\x1f\x85\xa0  -     　]"
+OTHER_SPACE = "[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
 
 
 def slices(texts: pa.Array, max_bytes: int = 16 << 20) -> Iterator[pa.Array]:
