@@ -54,8 +54,8 @@ def test_step_and_training_rows(spark):
 def test_salted_path_gives_the_same_rows(spark):
     c, a, s = frames(spark)
     t = zone.trusted_customers(c)
-    tight = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=2, rows_per_bucket=1, salt_buckets=3)
-    plain = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=10**9)
+    tight = JoinPolicy(broadcast_max_bytes=0, task_rows=1, task_pairs=1)
+    plain = JoinPolicy(broadcast_max_bytes=0, task_rows=10**9, task_pairs=10**18)
     r1 = zone.trusted_readings(a, t, tight)
     r2 = zone.trusted_readings(a, t, plain)
     assert sorted(map(repr, r1.collect())) == sorted(map(repr, r2.collect()))

@@ -7,7 +7,7 @@ import random
 
 from zonecraft.operators.components import bipartite_components
 from zonecraft.operators.dedup import latest_per_key
-from zonecraft.operators.joins import JoinPolicy, equi_join, hot_keys, salt_buckets
+from zonecraft.operators.joins import JoinPolicy, equi_join, fits_broadcast, hot_keys
 from zonecraft.operators.sessions import sessionize
 
 
@@ -56,9 +56,8 @@ def test_equi_join_salting_equals_plain_join(spark):
     small = spark.createDataFrame(
         [("hot", "a"), ("hot", "b"), ("warm", "e"), ("cold", "c"), (None, "d")], "k2 string, w string"
     )
-    policy = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=50, rows_per_bucket=30, salt_buckets=5)
-    assert [h[0] for h in hot_keys(big, "k", policy)] == [("hot",), ("warm",)]
-    assert (salt_buckets(200, policy), salt_buckets(60, policy)) == (5, 2)
+    policy = JoinPolicy(broadcast_max_bytes=0, task_rows=30, task_pairs=10_000)
+    assert sorted(map(tuple, hot_keys(big, small, "k", "k2", policy).collect())) == [("hot", 7, 1), ("warm", 2, 1)]
     salted = equi_join(big, small, "k", "k2", policy=policy)
     plain = big.join(small, big["k"] == small["k2"])
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
@@ -100,7 +99,9 @@ def test_filter_rows_with_column_or_callable(spark):
 def test_grid_salting_when_both_sides_are_heavy(spark):
     big = spark.createDataFrame([("k", i) for i in range(120)] + [("x", 0)], "k string, v int")
     small = spark.createDataFrame([("k", j) for j in range(45)] + [("x", 1), (None, 2)], "k2 string, w int")
-    policy = JoinPolicy(broadcast_max_rows=0, hot_key_min_rows=100, rows_per_bucket=20, salt_buckets=6)
+    policy = JoinPolicy(broadcast_max_bytes=0, task_rows=1_000, task_pairs=400)
+    # neither side is heavy alone; their pairs are
+    assert [tuple(r) for r in hot_keys(big, small, "k", "k2", policy).collect()] == [("k", 6, 3)]
     salted = equi_join(big, small, "k", "k2", policy=policy)
     plain = big.join(small, big["k"] == small["k2"])
     assert sorted(map(tuple, salted.collect())) == sorted(map(tuple, plain.collect()))
@@ -113,3 +114,18 @@ def test_sessionize_survives_extreme_times(spark):
     df = spark.createDataFrame(rows, "user string, t bigint")
     got = {r.t: r.session_no for r in sessionize(df, "user", "t", 60_000).collect()}
     assert got == {low: 1, 0: 2, 30_000: 2, high: 3}
+
+
+def test_a_key_of_equal_rows_is_split_and_keeps_every_repeat(spark):
+    big = spark.createDataFrame([("k", 1)] * 100 + [("k", 2)] * 3 + [("only-big", 0)] * 50, "k string, v int")
+    small = spark.createDataFrame([("k", 7)] * 30 + [("k", None), ("only-small", 1)], "k2 string, w int")
+    policy = JoinPolicy(broadcast_max_bytes=0, task_rows=20, task_pairs=100)
+    got = equi_join(big, small, "k", "k2", policy=policy).groupBy("v", "w").count().collect()
+    assert sorted(map(tuple, got), key=repr) == [(1, 7, 3000), (1, None, 100), (2, 7, 90), (2, None, 3)]
+
+
+def test_few_wide_rows_are_not_broadcast(spark):
+    policy = JoinPolicy(broadcast_max_bytes=10_000)
+    narrow = spark.range(100)
+    wide = spark.createDataFrame([(i, "x" * 5_000) for i in range(3)], "id bigint, note string")
+    assert fits_broadcast(narrow, policy) and not fits_broadcast(wide, policy)

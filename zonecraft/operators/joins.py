@@ -1,20 +1,21 @@
 """Inner equi-joins that keep both sides' columns and survive hot keys.
 
-All joins of the pipelines are inner equi-joins on one key that multiply rows
-on repeated keys and never match a null key.  Two hazards grow with the data:
+All joins of the pipelines are inner equi-joins that multiply rows on repeated
+keys and never match a null key.  Two hazards grow with the data:
 
-* a small side may be broadcast only when its size is known to be small, so
-  the row count of the candidate side is checked first;
+* a small side may be broadcast only when it is known to be small, so its size
+  in bytes is measured first;
 * one key (a shared showroom account, an instant reported by thousands of
-  devices) can hold a large share of the rows.  Such hot keys are found with a
-  map-side pre-aggregated count.  A hot key's rows are split into a grid of
-  buckets: the large side's rows into one bucket per ``rows_per_bucket`` rows
-  of that key, by a deterministic hash of the row, and the small side's rows
-  likewise when it is heavy for that key too.  Each row is copied across the
-  other side's buckets, so every pair of rows meets in exactly one grid cell,
-  and a retried task recomputes the same cells.
-
-Keys that are not hot go through an ordinary shuffle join, so no key is capped.
+  devices) can hold a large share of the rows of either side, or make very many
+  pairs.  Such hot keys are found from per-key counts of both sides, combined
+  before they are shuffled, and kept in a small table.  Their rows are joined
+  apart from the others, in a grid: each row goes to one bucket of its own side
+  and is copied to every bucket of the other side, so every pair meets in
+  exactly one cell.
+
+Buckets follow from the values of a row alone, and equal rows travel as one row
+with a count that is spread over the buckets.  A retried task therefore repeats
+the same cells, and a key made of one repeated row is split like any other.
 """
 
 from __future__ import annotations
@@ -23,133 +24,142 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 @dataclass(frozen=True)
 class JoinPolicy:
-    """Size limits that decide the physical shape of a join."""
-
-    # Largest row count of a side that may be broadcast to every executor
-    # (customer rows can carry long names, so this stays well below the
-    # broadcast size limit).
-    broadcast_max_rows: int = 500_000
-    # A key with at least this many rows on the large side counts as hot.
-    hot_key_min_rows: int = 1_000_000
-    # Upper bound on the number of hot keys handled by salting; more keys than
-    # this still join correctly through the ordinary shuffle path.
-    max_hot_keys: int = 1_000
-    # Rows of a hot key per bucket; a key gets ceil(rows / rows_per_bucket)
-    # buckets, at least 2 and at most salt_buckets.
-    rows_per_bucket: int = 1_000_000
-    salt_buckets: int = 4_096
+    """Sizes that decide the physical shape of a join."""
+
+    # Largest size of a side that is sent whole to every executor.
+    broadcast_max_bytes: int = 64 * 1024 * 1024
+    # Rows of one key that a task may hold of either side.
+    task_rows: int = 1_000_000
+    # Pairs of one key that a task may make.
+    task_pairs: int = 50_000_000
 
 
 DEFAULT_POLICY = JoinPolicy()
 
-_SALT = "__salt"
+
+def row_bytes(df: DataFrame) -> Column:
+    """Approximate size of a row in memory: 8 bytes a column plus its texts."""
+    size = F.lit(16 + 8 * len(df.columns)).cast("long")
+    for f in df.schema.fields:
+        if isinstance(f.dataType, (T.StringType, T.BinaryType)):
+            size = size + F.coalesce(F.octet_length(f"`{f.name}`"), F.lit(0))
+        elif isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType, T.VariantType)):
+            size = size + F.coalesce(F.octet_length(F.col(f"`{f.name}`").cast("string")), F.lit(0))
+    return size
 
 
-def rows_at_most(df: DataFrame, limit: int) -> bool:
-    """True when ``df`` has at most ``limit`` rows; reads at most limit+1 rows."""
-    return df.limit(limit + 1).count() <= limit
+def fits_broadcast(df: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> bool:
+    """True when all rows of ``df`` together stay within the broadcast size."""
+    total = df.agg(F.coalesce(F.sum(row_bytes(df)), F.lit(0)).alias("bytes")).first()["bytes"]
+    return total <= policy.broadcast_max_bytes
 
 
 def _as_list(keys: str | list[str]) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def _not_null(keys: list[str]) -> Column:
-    cond = F.col(keys[0]).isNotNull()
-    for k in keys[1:]:
-        cond = cond & F.col(k).isNotNull()
-    return cond
+def _all(conditions: list[Column]) -> Column:
+    out = conditions[0]
+    for c in conditions[1:]:
+        out = out & c
+    return out
 
 
-def hot_keys(df: DataFrame, keys: str | list[str], policy: JoinPolicy = DEFAULT_POLICY) -> list[tuple]:
-    """Key values with at least ``hot_key_min_rows`` rows, largest first, as
-    ``(key tuple, rows)``.
+def _not_null(keys: list[str]) -> Column:
+    return _all([F.col(k).isNotNull() for k in keys])
 
-    The count is pre-aggregated per partition before it is shuffled, and the
-    result holds at most ``max_hot_keys`` values, so the list that reaches the
-    driver has a fixed bound.
-    """
-    keys = _as_list(keys)
-    rows = (
-        df.where(_not_null(keys))
-        .groupBy(*keys)
-        .count()
-        .where(F.col("count") >= policy.hot_key_min_rows)
-        .orderBy(F.desc("count"), *keys)
-        .limit(policy.max_hot_keys)
-        .collect()
-    )
-    return [(tuple(r[k] for k in keys), r["count"]) for r in rows]
 
+def _equal(left: list[str], right: list[str]) -> Column:
+    return _all([F.col(a) == F.col(b) for a, b in zip(left, right)])
 
-def _key_of(cols: list[str]) -> Column:
-    if len(cols) == 1:
-        return F.col(cols[0])
-    return F.struct(*[F.col(c).alias(f"k{i}") for i, c in enumerate(cols)])
 
+def _hot_names(keys: list[str]) -> list[str]:
+    return [f"__hot{i}" for i in range(len(keys))]
 
-def _key_literal(values: tuple) -> Column:
-    if len(values) == 1:
-        return F.lit(values[0])
-    return F.struct(*[F.lit(x).alias(f"k{i}") for i, x in enumerate(values)])
 
+def _buckets(rows: str, others: str, policy: JoinPolicy) -> Column:
+    """Buckets for ``rows`` rows of a key that meet ``others`` rows.
 
-def salt_buckets(rows: int, policy: JoinPolicy, least: int = 2) -> int:
-    """Buckets for a hot key with ``rows`` rows on one side."""
-    return max(least, min(policy.salt_buckets, -(-rows // policy.rows_per_bucket)))
+    When both sides are heavy each is cut to the square root of the pairs a
+    task may make, which copies the fewest rows; a light side stays whole.
+    """
+    even = F.lit(float(policy.task_pairs) ** 0.5)
+    share = F.greatest(even, F.lit(float(policy.task_pairs)) / F.greatest(F.col(others), F.lit(1)))
+    most = F.greatest(F.least(F.lit(float(policy.task_rows)), share), F.lit(1.0))
+    return F.greatest(F.ceil(F.col(rows) / most), F.lit(1)).cast("long")
 
 
-_SALT_OTHER = "__salt_other"
+def hot_keys(
+    big: DataFrame,
+    small: DataFrame,
+    big_keys: str | list[str],
+    small_keys: str | list[str],
+    policy: JoinPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Keys too heavy for one task, with the buckets that each side needs.
+
+    A key is hot when either side has more than ``task_rows`` rows of it or
+    both together make more than ``task_pairs`` pairs.  Columns: ``__hot0``...
+    for the key, ``__big_buckets`` and ``__small_buckets``.
+    """
+    big_keys, small_keys = _as_list(big_keys), _as_list(small_keys)
+    names = _hot_names(big_keys)
 
+    def counts(df: DataFrame, keys: list[str], name: str) -> DataFrame:
+        grouped = df.where(_not_null(keys)).groupBy(*[F.col(k).alias(n) for k, n in zip(keys, names)])
+        return grouped.agg(F.count(F.lit(1)).alias(name))
 
-def _split_and_copy(df: DataFrame, keys: list[str], own: Column, other: Column, columns: list[str]) -> DataFrame:
-    """Give hot-key rows a bucket of their own (``own`` buckets, by row hash)
-    and one copy per bucket of the other side (``other`` buckets)."""
-    row_hash = F.xxhash64(*[F.col(c) for c in columns])
-    zero = F.lit(0).cast("long")
-    return df.withColumn(
-        _SALT, F.when(own.isNotNull(), F.pmod(row_hash, own)).otherwise(zero)
-    ).withColumn(
-        _SALT_OTHER,
-        F.explode(F.when(other.isNotNull(), F.sequence(zero, other - 1)).otherwise(F.array(zero))),
+    both = counts(big, big_keys, "__b").join(counts(small, small_keys, "__s"), names, "full").na.fill(0, ["__b", "__s"])
+    heavy = (
+        (F.col("__b") > policy.task_rows)
+        | (F.col("__s") > policy.task_rows)
+        | (F.col("__b").cast("double") * F.col("__s") > policy.task_pairs)
+    )
+    return both.where(heavy).select(
+        *names,
+        _buckets("__b", "__s", policy).alias("__big_buckets"),
+        _buckets("__s", "__b", policy).alias("__small_buckets"),
     )
 
 
-def _salted(
-    big: DataFrame,
-    small: DataFrame,
-    big_keys: list[str],
-    small_keys: list[str],
-    hot: list[tuple[tuple, int]],
-    policy: JoinPolicy,
-) -> tuple[DataFrame, DataFrame]:
-    values = [v for v, _ in hot]
-    small_rows = {
-        tuple(r[k] for k in small_keys): r["count"]
-        for r in small.where(_key_of(small_keys).isin([_key_literal(v) for v in values]))
-        .groupBy(*small_keys)
-        .count()
-        .collect()
-    }
-    # hot key -> buckets on each side, as literal maps of at most
-    # max_hot_keys entries
-    big_pairs, small_pairs = [], []
-    for v, rows in hot:
-        big_pairs += [_key_literal(v), F.lit(salt_buckets(rows, policy)).cast("long")]
-        small_pairs += [_key_literal(v), F.lit(salt_buckets(small_rows.get(v, 0), policy, least=1)).cast("long")]
-    big_n, small_n = F.create_map(*big_pairs), F.create_map(*small_pairs)
-    on_big, on_small = _key_of(big_keys), _key_of(small_keys)
-    big_s = _split_and_copy(
-        big, big_keys, F.element_at(big_n, on_big), F.element_at(small_n, on_big), big.columns
+def _spread(df: DataFrame, keys: list[str], hot: DataFrame, side: str, other: str) -> DataFrame:
+    """Hot rows of one side, dealt into its buckets and copied to the other's.
+
+    Equal rows are counted first; their number is divided over the buckets.
+    Adds ``__<side>_cell``, ``__<side>_copy`` and ``__<side>_times``.
+    """
+    own, others = f"__{side}_buckets", f"__{other}_buckets"
+    rows = df.join(hot, _equal(keys, _hot_names(keys))).groupBy(*df.columns, own, others).agg(
+        F.count(F.lit(1)).alias("__n")
+    )
+    part = F.ceil(F.col("__n") / F.col(own)).cast("long")
+    dealt = rows.withColumn("__part", part).withColumn(
+        "__i", F.explode(F.sequence(F.lit(0).cast("long"), F.ceil(F.col("__n") / F.col("__part")) - 1))
+    )
+    start = F.pmod(F.xxhash64(*df.columns), F.col(own))
+    return dealt.select(
+        *df.columns,
+        F.pmod(start + F.col("__i"), F.col(own)).alias(f"__{side}_cell"),
+        F.least(F.col("__part"), F.col("__n") - F.col("__i") * F.col("__part")).alias(f"__{side}_times"),
+        F.explode(F.sequence(F.lit(0).cast("long"), F.col(others) - 1)).alias(f"__{side}_copy"),
     )
-    small_s = _split_and_copy(
-        small, small_keys, F.element_at(small_n, on_small), F.element_at(big_n, on_small), small.columns
+
+
+def _grid_join(big: DataFrame, small: DataFrame, big_keys: list[str], small_keys: list[str], hot: DataFrame) -> DataFrame:
+    """All pairs of the hot keys."""
+    cell = (F.col("__big_cell") == F.col("__small_copy")) & (F.col("__big_copy") == F.col("__small_cell"))
+    pairs = _spread(big, big_keys, hot, "big", "small").join(
+        _spread(small, small_keys, hot, "small", "big"), _equal(big_keys, small_keys) & cell
     )
-    return big_s, small_s
+    columns = big.columns + small.columns
+    one = F.lit(1).cast("long")
+    repeated = pairs.select(*columns, "__small_times", F.explode(F.sequence(one, F.col("__big_times"))).alias("__r"))
+    return repeated.select(*columns, F.explode(F.sequence(one, F.col("__small_times"))).alias("__r")).select(*columns)
 
 
 def equi_join(
@@ -159,44 +169,37 @@ def equi_join(
     small_keys: str | list[str],
     *,
     policy: JoinPolicy = DEFAULT_POLICY,
-    allow_broadcast: bool = True,
-    salt: bool = True,
     small_bound: DataFrame | None = None,
 ) -> DataFrame:
     """Inner join ``big`` and ``small`` on equal keys.
 
     Returns ``big``'s columns followed by ``small``'s.  The two sides must not
     share column names (rename with :func:`prefix_columns` first).  Null keys
-    never match.  ``small`` is broadcast only when it has at most
-    ``policy.broadcast_max_rows`` rows; otherwise both sides are shuffled on
-    the keys, with hot keys of ``big`` salted.  ``small_bound``, a frame with
-    at least as many rows as ``small`` that is cheaper to count, can stand in
-    for ``small`` in the size check.
+    never match.  ``small`` is broadcast only when its rows take at most
+    ``policy.broadcast_max_bytes``; otherwise both sides are shuffled on the
+    keys, and hot keys are joined in a grid.  ``small_bound``, a frame at least
+    as large as ``small`` that is cheaper to compute, can stand in for it in the
+    size check.  The table of hot keys is kept in the session's checkpoint
+    folder; it steers only where rows meet, never which rows do.
     """
     big_keys, small_keys = _as_list(big_keys), _as_list(small_keys)
     overlap = set(big.columns) & set(small.columns)
     if overlap:
         raise ValueError(f"join sides share column names: {sorted(overlap)}")
-    big_nn = big.where(_not_null(big_keys))
-    small_nn = small.where(_not_null(small_keys))
-
-    def cond(b: DataFrame, s: DataFrame) -> Column:
-        c = b[big_keys[0]] == s[small_keys[0]]
-        for bk, sk in zip(big_keys[1:], small_keys[1:]):
-            c = c & (b[bk] == s[sk])
-        return c
-
-    checked = small_nn if small_bound is None else small_bound
-    if allow_broadcast and rows_at_most(checked, policy.broadcast_max_rows):
-        small_b = F.broadcast(small_nn)
-        return big_nn.join(small_b, cond(big_nn, small_b), "inner")
-    hot = hot_keys(big_nn, big_keys, policy) if salt else []
-    if not hot:
-        return big_nn.join(small_nn, cond(big_nn, small_nn), "inner")
-    big_s, small_s = _salted(big_nn, small_nn, big_keys, small_keys, hot, policy)
-    grid = (big_s[_SALT] == small_s[_SALT_OTHER]) & (big_s[_SALT_OTHER] == small_s[_SALT])
-    joined = big_s.join(small_s, cond(big_s, small_s) & grid, "inner")
-    return joined.select(*[big_s[c] for c in big.columns], *[small_s[c] for c in small.columns])
+    big, small = big.where(_not_null(big_keys)), small.where(_not_null(small_keys))
+    equal = _equal(big_keys, small_keys)
+    if fits_broadcast(small if small_bound is None else small_bound, policy):
+        return big.join(F.broadcast(small), equal)
+    hot = hot_keys(big, small, big_keys, small_keys, policy).checkpoint()
+    if hot.isEmpty():
+        return big.join(small, equal)
+    if fits_broadcast(hot, DEFAULT_POLICY):
+        hot = F.broadcast(hot)
+    names = _hot_names(big_keys)
+    rest = big.join(hot, _equal(big_keys, names), "left_anti").join(
+        small.join(hot, _equal(small_keys, names), "left_anti"), equal
+    )
+    return rest.unionByName(_grid_join(big, small, big_keys, small_keys, hot))
 
 
 def prefix_columns(df: DataFrame, prefix: str, keep: list[str] | None = None) -> DataFrame:
