@@ -3,9 +3,11 @@
     python -m zonecraft zone-run ROOT [--append] [--resume] [--format json|parquet]
     python -m zonecraft cleaning-run CUSTOMER_FILE ACCEL_DIR STEP_DIR OUT_DIR
     python -m zonecraft register-landing ROOT [--database NAME]
+    python -m zonecraft register-zones ROOT [--database NAME] [--format json|parquet]
 
 Cluster settings (master, memory, ``spark.checkpoint.dir``) come from
-spark-submit or ``--conf key=value``.
+spark-submit or ``--conf key=value``.  Tables are registered in the Hive catalog,
+so that they outlast the command.
 """
 
 from __future__ import annotations
@@ -45,8 +47,14 @@ def main(argv: list[str] | None = None) -> int:
     rl.add_argument("root")
     rl.add_argument("--database")
 
+    rz = sub.add_parser("register-zones", help="register the zone tables under ROOT")
+    rz.add_argument("root")
+    rz.add_argument("--database")
+    rz.add_argument("--format", default="json", choices=["json", "parquet"])
+
     args = parser.parse_args(argv)
-    spark = build_session(app_name=f"zonecraft-{args.command}", **_confs(args.conf))
+    lasting = {"spark.sql.catalogImplementation": "hive"} if args.command.startswith("register-") else {}
+    spark = build_session(app_name=f"zonecraft-{args.command}", **{**lasting, **_confs(args.conf)})
 
     if args.command == "zone-run":
         from .plans.zone_run import zone_run
@@ -63,6 +71,10 @@ def main(argv: list[str] | None = None) -> int:
         from .plans.outputs import register_landing_tables
 
         register_landing_tables(spark, args.root, args.database).show(truncate=False)
+    elif args.command == "register-zones":
+        from .plans.outputs import register_zone_tables
+
+        register_zone_tables(spark, args.root, args.database, args.format).show(100, truncate=False)
     return 0
 
 

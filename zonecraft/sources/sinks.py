@@ -13,33 +13,44 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from .storage import is_complete
+from .storage import complete_subfolders, is_complete
+
+# Rows that a run appends to a zone table lie in a subfolder of this name.
+APPENDED = "appended-"
 
 
 ZONE_FORMATS = ("json", "parquet")
 
 
-def write_zone(df: DataFrame, path: str, mode: str = "overwrite", fmt: str = "json") -> None:
-    """Write all columns of ``df``; replace by default, append on request.
+def write_zone(df: DataFrame, path: str, append_as: str | None = None, fmt: str = "json") -> None:
+    """Write all columns of ``df``, replacing the table, or only what an earlier
+    write appended under the same name ``append_as``.  Writing again therefore
+    never doubles rows.
 
     JSON is the zone format; Parquet keeps the same rows in a columnar form
     that later stages read with column pruning and filter pushdown.
     """
-    if mode not in ("overwrite", "append"):
-        raise ValueError(f"unsupported write mode {mode!r}")
     if fmt not in ZONE_FORMATS:
         raise ValueError(f"unsupported zone format {fmt!r}")
-    writer = df.write.mode(mode)
+    writer = df.write.mode("overwrite")
     if fmt == "json":
         writer = writer.option("ignoreNullFields", "false")
-    writer.format(fmt).save(path)
+    writer.format(fmt).save(path if append_as is None else f"{path.rstrip('/')}/{APPENDED}{append_as}")
+
+
+def is_stored(spark: SparkSession, path: str, append_as: str | None = None) -> bool:
+    """True when the table, or what was appended under a name, is complete."""
+    return is_complete(spark, path if append_as is None else f"{path.rstrip('/')}/{APPENDED}{append_as}")
 
 
 def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
-    """Read a committed zone folder with its schema; fail if it is incomplete."""
-    if not is_complete(spark, path):
+    """Read a committed zone table, appended rows included, with its schema;
+    fail if there is no complete write."""
+    folders = [path] if is_complete(spark, path) else []
+    folders += complete_subfolders(spark, path, APPENDED)
+    if not folders:
         raise FileNotFoundError(f"zone table {path} is missing or was not completely written")
-    return spark.read.schema(schema).format(fmt).load(path)
+    return spark.read.schema(schema).format(fmt).load(folders)
 
 
 def export_form(df: DataFrame) -> DataFrame:

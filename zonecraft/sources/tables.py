@@ -35,7 +35,11 @@ def steps(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def landing_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Raw landing-file lines: ``file_path, file_time, line_no, line``."""
+    """Raw landing-file lines: ``file_path, file_time, line_no, line``.
+
+    A line may repeat a key, as JSON allows; its last value then counts.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return read_table(spark, tables_dir, "landing_files").select("file_path", "file_time", "line_no", "line")
 
 
