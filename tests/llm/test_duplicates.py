@@ -21,6 +21,17 @@ def changed(text: str, *places: int) -> str:
     return " ".join(words)
 
 
+def similar_groups(texts: dict[int, str | None]) -> dict[int, int]:
+    root, sets = {i: i for i in texts}, {i: runs(t) for i, t in texts.items()}
+    for a in sorted(texts):
+        for b in sorted(texts):
+            x, y = sets[a], sets[b]
+            if a < b and x and len(x & y) >= 0.8 * len(x | y):
+                low, high = sorted((root[a], root[b]))
+                root = {i: low if r == high else r for i, r in root.items()}
+    return root
+
+
 def test_near_duplicates_match_brute_force(spark):
     base, long = prose(1, 120), prose(2, 3000)
     texts = {k: prose(k + 100, 80 + k) for k in range(20)} | {
@@ -29,13 +40,7 @@ def test_near_duplicates_match_brute_force(spark):
     }
     texts |= {60 + k: changed(base, k) for k in range(0, 40)} | odd_texts()
     del texts[None]
-    root = {i: i for i in texts}
-    for a in sorted(texts):
-        for b in sorted(texts):
-            x, y = runs(texts[a]), runs(texts[b])
-            if a < b and x and len(x & y) >= 0.8 * len(x | y):
-                low, high = sorted((root[a], root[b]))
-                root = {i: low if r == high else r for i, r in root.items()}
+    root = similar_groups(texts)
     docs = frame(spark, texts)
     found = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(docs).collect()}
     assert found == root
@@ -44,6 +49,14 @@ def test_near_duplicates_match_brute_force(spark):
     assert {r["doc_id"] for r in kept.collect()} == set(root.values())
 
 
+def test_long_texts_just_above_and_below_the_threshold(spark):
+    # 66 changed words leave a similarity of 0.802, and 67 leave 0.799.
+    texts = {10 * k: prose(k + 400, 3000) for k in range(12)}
+    texts |= {i + 1: changed(t, *range(10, 10 + 40 * (66 + i // 10 % 2), 40)) for i, t in texts.items()}
+    found = {r["doc_id"]: r["group_id"] for r in near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()}
+    assert found == similar_groups(texts) and len(set(found.values())) == 18
+
+
 def test_rows_without_id_are_kept(spark):
     kept = near_duplicates.without_near_duplicates(frame(spark, {1: "some words here", None: "some words here"}))
     assert kept.count() == 2

@@ -27,9 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
-SKETCH = 1024
 EMPTY = np.uint64(2**64 - 1)
-SIGNATURE = StructType().add("content", BinaryType()).add("bands", ArrayType(LongType())).add("sketch", BinaryType())
+SIGNATURE = StructType().add("content", BinaryType()).add("bands", ArrayType(LongType())).add("runs", BinaryType())
 
 
 def dart_signatures(elements: np.ndarray, bounds: np.ndarray, coordinates: int) -> np.ndarray:
@@ -62,14 +61,12 @@ def dart_signatures(elements: np.ndarray, bounds: np.ndarray, coordinates: int)
     return signature
 
 
-def _sketches(elements: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The lowest ``SKETCH`` distinct 32-bit hashes of each set, ascending, and how many there are."""
+def _distinct(elements: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct 32-bit hashes of each set, ascending, and how many there are."""
     owner = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
     keys = np.sort((owner << np.uint64(32)) | (elements >> np.uint64(32)))
     keys = keys[np.append(True, keys[1:] != keys[:-1])] if len(keys) else keys
-    first = np.searchsorted(keys, np.arange(len(bounds), dtype=np.uint64) << np.uint64(32))
-    counts = np.minimum(np.diff(first), SKETCH)
-    return gather(keys, first[:-1], counts).astype(np.uint32), counts
+    return keys.astype(np.uint32), np.diff(np.searchsorted(keys, np.arange(len(bounds), dtype=np.uint64) << np.uint64(32)))
 
 
 def _describe(texts: pa.Array) -> pa.Array:
@@ -79,41 +76,34 @@ def _describe(texts: pa.Array) -> pa.Array:
     for row in range(ROWS):
         bands = mix(bands + signature.reshape(-1, BANDS, ROWS)[:, :, row])
     bands = mix(bands + np.arange(BANDS, dtype=np.uint64))
-    sketch, counts = _sketches(found, bounds)
+    runs, counts = _distinct(found, bounds)
     # Texts with the same runs of words, each as often, have the same two sums.
     sums = [np.append(np.cumsum(mix(found + np.uint64(k)), dtype=np.uint64), np.uint64(0)) for k in (1, 2)]
     content = np.stack([s[bounds[1:] - 1] - s[bounds[:-1] - 1] for s in sums], 1)
     some = np.diff(bounds) > 0
     ends = np.concatenate([[0], np.cumsum(counts)]).astype(np.int32)
     lists = pa.ListArray.from_arrays(pa.array(np.arange(len(texts) + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64)))
-    sketches = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends * 4), pa.py_buffer(sketch)])
+    hashes = pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer(ends * 4), pa.py_buffer(runs)])
     contents = pa.array([c.tobytes() for c in content], pa.binary())
-    return pa.StructArray.from_arrays([contents, lists, sketches], ["content", "bands", "sketch"], mask=pa.array(~some))
+    return pa.StructArray.from_arrays([contents, lists, hashes], ["content", "bands", "runs"], mask=pa.array(~some))
 
 
 @F.arrow_udf(SIGNATURE)
 def signature_of(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """Content hash, band keys and sketch of each whole text; null for a text without words."""
+    """Content hash, band keys and hashed runs of words of each whole text; null for a text without words."""
     for batch in batches:
         yield from map(_describe, slices(batch, SLICE_BYTES))
 
 
 @F.arrow_udf(DoubleType())
 def similarity(one: pa.Array, other: pa.Array) -> pa.Array:
-    """Jaccard similarity from two sketches: exact for texts of up to ``SKETCH`` different runs, else estimated."""
+    """Jaccard similarity of two texts, counted from all their hashed runs of words."""
     found = []
     for a, b in zip(one, other):
-        x, y = (np.frombuffer(s.as_buffer(), np.uint32) for s in (a, b))
-        both = np.concatenate([x, y])
+        both = np.concatenate([np.frombuffer(s.as_buffer(), np.uint32) for s in (a, b)])
         both.sort()
-        again = both[1:] == both[:-1]
-        size = len(both) - int(again.sum())
-        if size > SKETCH and max(len(x), len(y)) == SKETCH:
-            # The lowest hashes of the union are a random sample of it.
-            first = np.append(True, ~again)
-            last = int(np.flatnonzero(first)[SKETCH - 1])
-            again, size = again[: last + 1], SKETCH
-        found.append(float(again.sum()) / max(size, 1))
+        again = int((both[1:] == both[:-1]).sum())
+        found.append(again / max(len(both) - again, 1))
     return pa.array(found, pa.float64())
 
 
@@ -136,9 +126,9 @@ def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> Dat
     leaders = stored(leaders.where("n > 1").select("band", "leader"), "leaders")
     pairs = banded.join(leaders, "band").where("doc_id != leader")
     pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
-    sketches = worded.select("doc_id", "sketch")
-    compared = pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b")
-    linked = compared.where(similarity("sketch_a", "sketch_b") >= threshold).select("a", "b")
+    runs = worded.select("doc_id", "runs")
+    compared = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
+    linked = compared.where(similarity("runs_a", "runs_b") >= threshold).select("a", "b")
     roots = components(linked)
     groups = texts.select("content", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
     groups = groups.select("content", F.coalesce("root", "doc_id").alias("group_id"))
