@@ -57,6 +57,29 @@ def test_long_texts_just_above_and_below_the_threshold(spark):
     assert found == similar_groups(texts) and len(set(found.values())) == 18
 
 
+def test_copies_that_are_like_their_original_but_not_each_other(spark):
+    original = prose(8, 120)
+    places = [(a, b) for a in range(5, 60, 5) for b in range(60, 115, 5)]
+    texts = {500: original} | {k: changed(original, *p).replace("changed", f"changed{k}x") for k, p in enumerate(places)}
+    assert max(len(runs(texts[0]) & runs(texts[k])) / len(runs(texts[0]) | runs(texts[k])) for k in range(12, 22)) < 0.8
+    found = near_duplicates.near_duplicate_groups(frame(spark, texts)).collect()
+    assert {r["group_id"] for r in found} == {0}
+
+
+def test_all_pairs_of_a_band_are_compared_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_TEXTS", 4)
+    texts = {k: prose(k + 500, 90) for k in range(30)}
+    texts |= {30 + k: changed(texts[k], 40) for k in range(0, 30, 3)} | {60 + k: changed(texts[k], 10, 20, 60, 70) for k in range(0, 30, 5)}
+    described = frame(spark, texts).select("doc_id", near_duplicates.signature_of("text").alias("s")).select("doc_id", "s.runs")
+    members = described.selectExpr("doc_id", "length(runs) AS size", "array(7L) AS bands")
+    roots = spark.createDataFrame([(30, 0), (6, 3)], "node long, root long")
+    links = near_duplicates.missing_links(members, roots, described, 0.8)
+    found = {r["node"]: r["root"] for r in components(links.unionByName(roots.toDF("a", "b"))).collect()}
+    wanted = similar_groups(texts)
+    wanted = {i: 3 if r == 6 else r for i, r in wanted.items()}
+    assert found == {i: r for i, r in wanted.items() if i != r}
+
+
 def test_rows_without_id_are_kept(spark):
     kept = near_duplicates.without_near_duplicates(frame(spark, {1: "some words here", None: "some words here"}))
     assert kept.count() == 2

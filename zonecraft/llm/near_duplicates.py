@@ -27,6 +27,8 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 BANDS = 24
 ROWS = 5
+BLOCK_TEXTS = 256
+BLOCK_BYTES = 4 << 20
 EMPTY = np.uint64(2**64 - 1)
 SIGNATURE = StructType().add("content", BinaryType()).add("bands", ArrayType(LongType())).add("runs", BinaryType())
 
@@ -107,31 +109,99 @@ def similarity(one: pa.Array, other: pa.Array) -> pa.Array:
     return pa.array(found, pa.float64())
 
 
+def _links(block: pa.Table, threshold: float) -> pa.Table:
+    """Pairs of roots that a similar pair of texts joins, one text marked ``outer`` and one not; no more than join them all."""
+    outer = block["outer"].to_numpy()
+    roots = block["root"].to_pylist()
+    runs = [np.frombuffer(r.as_buffer(), np.uint32) for r in block["runs"]]
+    inner = np.flatnonzero(~outer)
+    sizes = np.array([len(runs[k]) for k in inner], np.int64)
+    values = np.concatenate([np.zeros(0, np.uint32), *(runs[k] for k in inner)])
+    order = np.argsort(values, kind="stable")
+    values, owner = values[order], np.repeat(np.arange(len(inner)), sizes)[order]
+    above = {r: r for r in roots}
+
+    def top(root: int) -> int:
+        while above[root] != root:
+            above[root] = root = above[above[root]]
+        return root
+
+    links = []
+    for k in np.flatnonzero(outer):
+        first, last = (np.searchsorted(values, runs[k], side=s) for s in ("left", "right"))
+        shared = np.bincount(gather(owner, first, last - first), minlength=len(inner))
+        for near in inner[shared / (sizes + len(runs[k]) - shared) >= threshold]:
+            low, high = sorted((top(roots[k]), top(roots[near])))
+            if low != high:
+                above[high] = low
+                links.append((low, high))
+    return pa.table({name: pa.array([link[k] for link in links], block["root"].type) for k, name in enumerate("ab")})
+
+
+def missing_links(members: DataFrame, roots: DataFrame, runs: DataFrame, threshold: float) -> DataFrame:
+    """Pairs of ``roots`` to be joined, from all pairs of texts that share a band and are not connected yet.
+
+    In each band the texts outside its largest component are compared with all
+    others. Both sides are dealt into blocks, so that a large band becomes many
+    tasks, and only links leave a block.
+    """
+    placed = members.join(roots, F.col("doc_id") == F.col("node"), "left").withColumn("root", F.coalesce("root", "doc_id"))
+    placed = stored(placed.select("doc_id", "size", "root", F.explode("bands").alias("band")), "placed")
+    weight = F.greatest(F.lit(1 / BLOCK_TEXTS), F.col("size") / BLOCK_BYTES)
+    parts = placed.groupBy("band", "root").agg(F.count("*").alias("n"), F.sum(weight).alias("blocks"))
+    bands = parts.groupBy("band").agg(
+        F.max_by("root", F.struct("n", "root")).alias("main"),
+        F.ceil(F.sum("blocks")).alias("columns"),
+        F.ceil(F.sum("blocks") - F.max_by("blocks", F.struct("n", "root"))).alias("lines"),
+        F.sum("n").alias("n"),
+        F.count("*").alias("parts"),
+    )
+    # The two texts of a band of two have been compared already.
+    bands = stored(bands.where("parts > 1 and n > 2").drop("n", "parts"), "open-bands")
+    dealt = placed.join(bands, "band").withColumn("spot", F.xxhash64("doc_id", "band"))
+    sides = [
+        dealt.where("root != main").selectExpr("*", "true AS outer", "pmod(spot, lines) AS line", "explode(sequence(0, columns - 1)) AS column"),
+        dealt.selectExpr("*", "false AS outer", "explode(sequence(0, lines - 1)) AS line", "pmod(spot, columns) AS column"),
+    ]
+    sides = [s.select("doc_id", "root", "band", "outer", "line", "column") for s in sides]
+    blocks = sides[0].unionByName(sides[1]).join(runs, "doc_id").select("root", "outer", "runs", "band", "line", "column")
+    kind = members.schema["doc_id"].dataType
+    return blocks.groupBy("band", "line", "column").applyInArrow(lambda block: _links(block, threshold), StructType().add("a", kind).add("b", kind))
+
+
 def near_duplicate_groups(docs: DataFrame, threshold: float = SIMILARITY) -> DataFrame:
     """``doc_id`` and ``group_id``, the smallest ``doc_id`` of its group, for every document.
 
     Texts with a similarity of ``threshold`` or more are linked, and groups are
     the connected texts. Texts that agree in all their runs of words are first
-    reduced to one. Within a band every text is compared with one leader, another
-    one in each band, so that a group of n texts makes at most n times the number of
-    bands comparisons. Texts without words, and null texts, form no groups.
+    reduced to one. Texts that share a band are compared, in two steps: first each
+    with two leaders of the band, a random one and the one that shares bands with the
+    most texts, as the original of many edited copies does; then all pairs that this
+    has not connected. Texts without words, and null texts, form no groups.
     """
     signed = stored(docs.select("doc_id", signature_of(F.col("text")).alias("s")).select("doc_id", "s.*"), "signatures")
     worded = signed.where(F.col("content").isNotNull() & F.col("doc_id").isNotNull())
-    texts = worded.groupBy("content").agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("t")).select("content", "t.*")
-    texts = stored(texts, "distinct-texts")
-    banded = texts.select("doc_id", F.explode("bands").alias("band"))
-    # Leaders are stored before they are joined, so that Spark can split a large band over several tasks.
-    leaders = banded.groupBy("band").agg(F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("leader"), F.count("*").alias("n"))
-    leaders = stored(leaders.where("n > 1").select("band", "leader"), "leaders")
+    texts = worded.groupBy("content").agg(F.min_by(F.struct("doc_id", "bands", F.length("runs").alias("size")), "doc_id").alias("t"))
+    texts = stored(texts.select("content", "t.*"), "distinct-texts")
+    banded = texts.select("doc_id", "size", F.explode("bands").alias("band"))
+    # What is joined by band is stored before, so that Spark can split a large band over several tasks.
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1"), "shared-bands")
+    members = banded.join(shared, "band").groupBy("doc_id", "size").agg(F.sum("n").alias("crowd"), F.collect_list("band").alias("bands"))
+    members = stored(members, "members")
+    banded = members.select("doc_id", "crowd", F.explode("bands").alias("band"))
+    leaders = banded.groupBy("band").agg(
+        F.min_by("doc_id", F.xxhash64("band", "doc_id")).alias("random"), F.max_by("doc_id", F.struct("crowd", "doc_id")).alias("central")
+    )
+    leaders = stored(leaders.select("band", F.explode(F.array_distinct(F.array("random", "central"))).alias("leader")), "leaders")
     pairs = banded.join(leaders, "band").where("doc_id != leader")
     pairs = pairs.select(F.least("doc_id", "leader").alias("a"), F.greatest("doc_id", "leader").alias("b")).distinct()
     runs = worded.select("doc_id", "runs")
     compared = pairs.join(runs.toDF("a", "runs_a"), "a").join(runs.toDF("b", "runs_b"), "b")
-    linked = compared.where(similarity("runs_a", "runs_b") >= threshold).select("a", "b")
-    roots = components(linked)
+    roots = components(compared.where(similarity("runs_a", "runs_b") >= threshold).select("a", "b"))
+    joined = components(missing_links(members, roots, runs, threshold)).toDF("root", "top")
     groups = texts.select("content", "doc_id").join(roots, F.col("doc_id") == F.col("node"), "left")
-    groups = groups.select("content", F.coalesce("root", "doc_id").alias("group_id"))
+    groups = groups.select("content", F.coalesce("root", "doc_id").alias("root")).join(joined, "root", "left")
+    groups = groups.select("content", F.coalesce("top", "root").alias("group_id"))
     found = signed.select("doc_id", "content").join(groups, "content", "left")
     return found.select("doc_id", F.coalesce("group_id", "doc_id").alias("group_id"))
 
