@@ -119,12 +119,21 @@ def test_benchmark_items_match_brute_force(spark):
     texts |= {200: prose(9, 500)} | odd_texts()
     benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
     found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlap.contained_items(frame(spark, texts), benchmark).collect()}
-    wanted = {(d, i) for d, t in texts.items() for i, item in items.items() if runs(item) and len(runs(item) & runs(t)) >= 0.8 * len(runs(item))}
+    size = {i: min(len(re.findall(r"[^\W_]+", item or "")), 5) for i, item in items.items()}
+    wanted = {(d, i) for d, t in texts.items() for i, item in items.items() if size[i] and len(runs(item) & runs(t, size[i])) >= 0.8 * len(runs(item))}
     assert found == wanted and len(found) >= 8
     left = benchmark_overlap.without_benchmark_items(frame(spark, texts), benchmark)
     assert {r["doc_id"] for r in left.collect()} == set(texts) - {d for d, _ in wanted}
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    items = {1: "Bright", 2: "river stone", 3: "Stone, house!", 4: "garden the window letter", 5: "river stone", 6: "house river"}
+    texts = {1: "a river stone house under a bright sky, a river stone", 2: "near the garden the window letter lay", 3: "stone", 4: "river", 5: "stone house"}
+    benchmark = spark.createDataFrame(list(items.items()), "item_id long, text string")
+    found = [(r["doc_id"], r["item_id"]) for r in benchmark_overlap.contained_items(frame(spark, texts), benchmark).collect()]
+    assert sorted(found) == [(1, 1), (1, 2), (1, 3), (1, 5), (2, 4), (5, 3)]
+
+
 def test_blocks_cover_all_items(spark):
     benchmark = spark.createDataFrame([(k, prose(k, 10)) for k in range(25)], "item_id long, text string")
     blocks = list(benchmark_overlap.item_blocks(benchmark, block_items=10))

@@ -6,7 +6,8 @@ document holds. Items are partitioned by size. From its size follows how many
 consecutive runs a document must share with an item to reach the wanted
 containment; the MinHash of every window of that many runs makes up the item's
 signature. A document that holds none of these values cannot contain the item.
-For the others the containment is counted exactly.
+For the others the containment is counted exactly. Items of fewer than five
+words are looked up among the document's runs of as many words.
 """
 
 from __future__ import annotations
@@ -20,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .chunks import slices
-from .words import SLICE_BYTES, mix, shingles
+from .words import SLICE_BYTES, mix, shingles, word_hashes
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
@@ -40,25 +41,36 @@ def shared_run(size: int, containment: float) -> int:
 
 @dataclass(frozen=True)
 class ItemIndex:
-    """Signature values with their items, a filter over their leading bits, and the distinct runs of each item."""
+    """Signature values with their items, a filter over their leading bits, and the distinct runs of each item.
+
+    ``short`` holds the items of fewer than ``SHINGLE_WORDS`` words: by number of words, their hashes and the items.
+    """
 
     values: np.ndarray
     items: np.ndarray
     possible: np.ndarray
     item_ids: list[int]
     runs: list[np.ndarray]
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
 
 def index_items(items: list[tuple[int, str | None]], containment: float = CONTAINMENT) -> ItemIndex:
     """Index items given as id and text; items without words are never found."""
-    found, bounds = shingles(pa.array([t or "" for _, t in items], pa.string()), SHINGLE_WORDS)
+    texts = pa.array([t or "" for _, t in items], pa.string())
+    found, bounds = shingles(texts, SHINGLE_WORDS)
     runs = [found[a:b] for a, b in zip(bounds[:-1], bounds[1:])]
+    words, short = np.diff(word_hashes(texts, fold=True)[1]), {}
+    for size in range(1, SHINGLE_WORDS):
+        if len(own := np.flatnonzero(words == size)):
+            value = found[bounds[own]]
+            order = np.argsort(value, kind="stable")
+            short[size] = value[order], own[order]
     width_of = {}
     for size_class in {len(r).bit_length() for r in runs if len(r)}:
         width_of[size_class] = min(shared_run(n, containment) for n in range(1 << (size_class - 1), 1 << size_class))
     values, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for k, r in enumerate(runs):
-        if len(r):
+        if words[k] >= SHINGLE_WORDS:
             low = np.unique(np.lib.stride_tricks.sliding_window_view(mix(r), width_of[len(r).bit_length()]).min(1))
             values.append(low)
             owners.append(np.full(len(low), k))
@@ -66,7 +78,7 @@ def index_items(items: list[tuple[int, str | None]], containment: float = CONTAI
     order = np.argsort(values, kind="stable")
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[(values >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-    return ItemIndex(values[order], owners[order], possible, [i for i, _ in items], [np.unique(r) for r in runs])
+    return ItemIndex(values[order], owners[order], possible, [i for i, _ in items], [np.unique(r) for r in runs], short)
 
 
 def _matches(texts: pa.Array, index: ItemIndex, containment: float) -> list[list[dict]]:
@@ -88,6 +100,13 @@ def _matches(texts: pa.Array, index: ItemIndex, containment: float) -> list[list
             share = float((own[at] == runs).mean())
             if share >= containment:
                 rows[text].append({"item_id": index.item_ids[k], "containment": share})
+    for size, (values, items) in index.short.items():
+        found, bounds = shingles(texts, size)
+        first, last = (np.searchsorted(values, found, side=s) for s in ("left", "right"))
+        hits = np.flatnonzero(first < last)
+        owner = np.searchsorted(bounds, hits, side="right") - 1
+        for text, a, b in np.unique(np.column_stack([owner, first[hits], last[hits]]), axis=0).tolist():
+            rows[text] += [{"item_id": index.item_ids[k], "containment": 1.0} for k in items[a:b].tolist()]
     return rows
 
 
@@ -117,7 +136,8 @@ def contained_items(docs: DataFrame, items: DataFrame) -> DataFrame:
 
     An item is found if at least ``CONTAINMENT`` of its five-word runs are in the
     document, wherever they stand; words are compared in lower case without
-    punctuation, and an item of fewer than five words counts as one run.
+    punctuation. An item of fewer than five words is found if they follow each
+    other in the document.
     The items are searched block by block, each block in one pass over ``docs``
     without a shuffle, so a benchmark of any size fits in memory.
     """
