@@ -20,11 +20,13 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -40,42 +42,68 @@ WORD_END = "</w>"
 DOC = pa.struct([("doc_id", pa.int64()), ("start", pa.int32())])
 
 
-def _encoder(file_name: str) -> tuple[ChunkEncoder, type]:
+def _load(path: str):
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(SparkFiles.get(file_name))
+    tokenizer = Tokenizer.from_file(path)
     tokenizer.encode_special_tokens = True
+    return tokenizer
+
+
+def ship_tokenizer(spark: SparkSession, tokenizer_file: str) -> str:
+    """Send a tokenizer file to every executor; returns the name to give to :func:`word_encoder`.
+
+    Texts are encoded word by word, which is right only for tokenizers that
+    ignore case and white space; any other file is refused.
+    """
+    tokenizer = _load(tokenizer_file)
+    parts = [tokenizer.encode(w, add_special_tokens=False).ids for w in ("some", "words", ",", "here")]
+    if tokenizer.encode(" Some\n  WORDS,\there ", add_special_tokens=False).ids != list(chain.from_iterable(parts)):
+        raise ValueError(f"{tokenizer_file} holds a tokenizer that minds case or white space")
+    spark.sparkContext.addFile(tokenizer_file)
+    return tokenizer_file.rstrip("/").rpartition("/")[2]
+
+
+@lru_cache(maxsize=1)
+def word_encoder(file_name: str) -> tuple[Callable[[pa.Array], tuple[np.ndarray, np.ndarray]], type]:
+    """The encoder of a shipped tokenizer file and the smallest type that holds its ids.
+
+    A worker keeps it from task to task, with the words it has met so far.
+    """
+    tokenizer = _load(SparkFiles.get(file_name))
 
     ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
     ends_word[[i for token, i in tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
+    word_tokens = tokenizer.model.tokenize
 
-    def each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        lengths = np.fromiter(map(len, found), np.int64, len(found))
+    def flat(found: Iterable[list[int]], n: int) -> tuple[np.ndarray, np.ndarray]:
+        found = list(found)
+        lengths = np.fromiter(map(len, found), np.int64, n)
         return np.fromiter(chain.from_iterable(found), np.int32, int(lengths.sum())), lengths
 
-    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        is_word = np.fromiter(map(str.isalpha, chunks), bool, len(chunks))
-        words = [c for c, w in zip(chunks, is_word) if w]
-        # Words are encoded many at a time; the last token of each is marked as such.
+    def each(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        return flat((e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)), len(texts))
+
+    def joined(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Words encoded many at a time; the last token of each is marked as such."""
         ids, _ = each([" ".join(words[k : k + 1000]) for k in range(0, len(words), 1000)])
         lengths = np.diff(np.flatnonzero(ends_word[ids]), prepend=-1)
-        if len(lengths) != len(words):
-            return each(chunks)
-        other_ids, other_lengths = each([c for c, w in zip(chunks, is_word) if not w])
-        sizes, starts = np.zeros(len(chunks), np.int64), np.zeros(len(chunks), np.int64)
-        sizes[is_word], sizes[~is_word] = lengths, other_lengths
-        starts[is_word] = np.cumsum(lengths) - lengths
-        starts[~is_word] = len(ids) + np.cumsum(other_lengths) - other_lengths
-        return gather(np.concatenate([ids, other_ids]), starts, sizes), sizes
+        return (ids, lengths) if len(lengths) == len(words) else each(words)
 
-    def plain(chunk: str) -> str:
-        """The tokenizer ignores white space and case; outside ASCII, case is left to it."""
-        chunk = chunk.strip("\t\n\v\f\r ")
-        return chunk.lower() if chunk.isascii() else chunk
+    def encode(chunks: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # 0: needs the whole tokenizer, 1: letters alone, 2: ASCII letters in lower case, which its model takes as they are
+        kind = np.fromiter((c.isalpha() * (1 + (c.isascii() and c.islower())) for c in chunks), np.int8, len(chunks))
+        parts = [[c for c, k in zip(chunks, kind) if k == wanted] for wanted in range(3)]
+        plain_words = ([t.id for t in word_tokens(w)] for w in parts[2])
+        ids, lengths = zip(each(parts[0]), joined(parts[1]), flat(plain_words, len(parts[2])))
+        ids, lengths = np.concatenate(ids), np.concatenate(lengths)
+        order = np.empty(len(chunks), np.int64)
+        order[np.argsort(kind, kind="stable")] = np.arange(len(chunks))
+        return gather(ids, (np.cumsum(lengths) - lengths)[order], lengths[order]), lengths[order]
 
-    return ChunkEncoder(encode, plain, 800_000), np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
+    chunks = ChunkEncoder(encode, lambda chunk: chunk.strip("\t\n\v\f\r "), 800_000)
+    return lambda texts: chunks(pc.ascii_lower(texts)), np.uint16 if tokenizer.get_vocab_size() <= 1 << 16 else np.uint32
 
 
 def _file(path: str) -> tuple[fs.FileSystem, str]:
@@ -138,11 +166,10 @@ def write_sequences(docs: DataFrame, folder: str, tokenizer_file: str, length: i
     the end id alone, a row without ``doc_id`` is left out, and rows that share one are all kept.
     """
     spark = docs.sparkSession
-    spark.sparkContext.addFile(tokenizer_file)
-    name = tokenizer_file.rstrip("/").rpartition("/")[2]
+    name = ship_tokenizer(spark, tokenizer_file)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, dtype = _encoder(name)
+        encoder, dtype = word_encoder(name)
         part = TaskContext.get().partitionId()
         path = f"{folder}/part-{part:05d}-{uuid.uuid4().hex}.arrow"
         n_docs = n_tokens = 0
