@@ -1,6 +1,6 @@
 """Consent histories of hand-made records."""
 
-from conftest import data_dir
+from comparisons import data_dir
 
 from zonecraft.plans.audits import latest_customer_per_email
 from zonecraft.plans.consent_timeline import CONSENTS, consent_timeline, consent_versions

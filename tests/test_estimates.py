@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from zonecraft.plans import activity, estimates, models, training, zone
 from zonecraft.sources import tables
 
-from conftest import data_dir
+from comparisons import data_dir
 
 
 def test_distinct_users_within_five_percent(spark):

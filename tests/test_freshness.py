@@ -1,6 +1,6 @@
 """Newest times against those of the zone tables themselves."""
 
-from conftest import data_dir
+from comparisons import data_dir
 from pyspark.sql import functions as F
 
 from zonecraft.functions.time import in_epoch_range

@@ -6,7 +6,7 @@ import pytest
 
 from zonecraft.plans import activity, audits, cleaning, zone
 
-from conftest import data_dir
+from comparisons import data_dir
 
 JOBS = [
     zone.customer_landing_to_trusted,

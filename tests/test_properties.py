@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from zonecraft.plans import cleaning, zone
 
-from conftest import data_dir
+from comparisons import data_dir
 
 
 def test_zone_laws(spark):
