@@ -13,6 +13,9 @@ anything else, JSON null and absent keys give null.  Keys match exactly.
 
 from __future__ import annotations
 
+import json
+from json.decoder import scanstring
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -117,3 +120,34 @@ def typed_line_columns(df, line: str, fields: list[tuple[str, T.DataType]], keep
         typed_value(field_variant(F.col("__v"), n), F.col("__t").getField(n), dt).alias(n) for n, dt in fields
     ]
     return parsed.select(*cols, *keep)
+
+
+# Numbers stay text: only the place where each value ends is of interest.
+_DECODER = json.JSONDecoder(parse_int=str, parse_float=str)
+_SPACE = " \t\n\r"
+
+
+def top_level_fields(line: str) -> dict[str, tuple[str, str | None]]:
+    """JSON type and text of every top-level field of a valid line.
+
+    The text of a string is its content and that of a JSON null is None; other
+    values are given as they are written.  The last of repeated keys counts.
+    """
+    line = line.strip()
+    fields: dict[str, tuple[str, str | None]] = {}
+    at = line.index("{") + 1
+    while True:
+        while line[at] in _SPACE + ",":
+            at += 1
+        if line[at] == "}":
+            return fields
+        name, at = scanstring(line, at + 1, False)
+        while line[at] in _SPACE + ":":
+            at += 1
+        value, end = _DECODER.raw_decode(line, at)
+        text = line[at:end]
+        kind = {'"': "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}.get(text[0])
+        if kind is None:
+            kind = "number" if any(c in text for c in ".eE") else "integer"
+        fields[name] = (kind, value if kind in ("string", "null") else text)
+        at = end

@@ -11,17 +11,20 @@ per file joined back to the lines.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.time import millis_to_timestamp
-from ..functions.json_values import is_blank, is_valid_object, parse_variant, typed_line_columns, value_kind
+from ..functions.json_values import is_blank, is_valid_object, parse_variant, stripped, top_level_fields, typed_line_columns, value_kind
 from ..operators.joins import equi_join
 from ..schemas import ACCELEROMETER_SCHEMA, CUSTOMER_SCHEMA, DECLARED_FIELDS, STEP_SCHEMA
 
-# Undeclared fields some devices always send; they appear as columns even when
-# a delivery holds none of them.
+# Undeclared fields that scans return as columns, also when a delivery holds none
+# of them.  All other undeclared fields go to the table of undeclared fields.
 KNOWN_EXTRA_FIELDS = {
     "accelerometer": ["firmwareVersion"],
     "step_trainer": ["firmwareVersion"],
@@ -36,7 +39,6 @@ SCAN_SCHEMAS = {
 }
 
 
-
 def entity_of(path: str = "file_path"):
     return F.split(F.col(path), "/", 2).getItem(0)
 
@@ -87,28 +89,6 @@ def file_verdicts(lines: DataFrame) -> DataFrame:
     )
 
 
-def extra_fields(valid_lines: DataFrame, entity: str) -> list[str]:
-    """Undeclared field names found in valid lines, known ones first.
-
-    Like schema inference, this reads the data once, and the names, each of
-    which becomes a column, are de-duplicated in a distributed aggregate.
-    """
-    declared = set(DECLARED_FIELDS[entity]) | set(SCAN_SCHEMAS[entity].names)
-    # Keys that differ from a known column only in case are misspellings of
-    # that column: they fill nothing and add no column.
-    folded = sorted({d.lower() for d in declared})
-    names = (
-        valid_lines.select(F.explode(F.json_object_keys(F.col("line"))).alias("field"))
-        .where(~F.lower(F.col("field")).isin(*folded))
-        .distinct()
-        .orderBy("field")
-        .collect()
-    )
-    found = [r[0] for r in names]
-    known = KNOWN_EXTRA_FIELDS[entity]
-    return known + [f for f in found if f not in known]
-
-
 def typed_rows(valid_lines: DataFrame, schema: T.StructType, extras: list[str] = ()) -> DataFrame:
     """Type valid lines under ``schema``; extra fields become STRING columns."""
     fields = [(f.name, f.dataType) for f in schema.fields] + [(n, T.StringType()) for n in extras]
@@ -141,15 +121,50 @@ _DEFAULT = object()
 
 
 def accepted_rows(lines: DataFrame, entity: str, selector=_DEFAULT) -> tuple[DataFrame, DataFrame]:
-    """Rows of wholly valid files, unioned by field name: undeclared fields
-    become columns, null where absent.  Also returns the rejected files.
+    """Rows of wholly valid files, with the declared columns and the known extra
+    fields, null where absent; and the rejected files.
 
-    By default the files are those directly in ``<entity>/landing/`` ending
-    in ``.json``; pass ``selector=None`` to take every line given.
+    No other field adds a column, however it is spelled (see
+    :func:`undeclared_fields`).  By default the files are those directly in
+    ``<entity>/landing/`` ending in ``.json``; pass ``selector=None`` to take
+    every line given.
     """
     kept, rejected = accepted_lines(lines, direct_files(entity) if selector is _DEFAULT else selector)
-    extras = extra_fields(kept, entity)
-    return typed_rows(kept, SCAN_SCHEMAS[entity], extras), rejected
+    return typed_rows(kept, SCAN_SCHEMAS[entity], KNOWN_EXTRA_FIELDS[entity]), rejected
+
+
+UNDECLARED_SCHEMA = "file_path string, line_no int, field string, value_type string, value string"
+
+
+def _undeclared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found = []
+        for row in batch.to_pylist():
+            fields = top_level_fields(row["line"])
+            found += [(row["file_path"], row["line_no"], k, *v) for k, v in fields.items() if k not in row["known"]]
+        names = [f.split()[0] for f in UNDECLARED_SCHEMA.split(", ")]
+        types = [pa.string(), pa.int32(), pa.string(), pa.string(), pa.string()]
+        columns = zip(*found) if found else [[]] * len(names)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], names)
+
+
+def undeclared_fields(accepted: DataFrame) -> DataFrame:
+    """One row per line and top-level field that is no declared column: file, line
+    number, field name, JSON type and value.
+
+    ``accepted`` holds lines of wholly valid files (see :func:`accepted_lines`).
+    Names are compared exactly, so ``battery``, ``Battery`` and a misspelled
+    ``timeStamp`` are fields of their own.  Of a key repeated in a line the last
+    value counts.  A text value is its content, JSON null is null, and any other value
+    is the text in the line; Spark's JSON functions rewrite numbers, so the
+    lines that hold such fields, and no others, are split in Python.
+    """
+    known = F.array().cast("array<string>")
+    for entity, schema in SCAN_SCHEMAS.items():
+        known = F.when(F.col("entity") == entity, F.array(*map(F.lit, schema.names))).otherwise(known)
+    rows = accepted.select("file_path", F.col("line_no").cast("int").alias("line_no"), "line", known.alias("known"))
+    odd = rows.where(F.exists(F.json_object_keys(stripped("line")), lambda k: ~F.array_contains("known", k)))
+    return odd.mapInArrow(_undeclared, UNDECLARED_SCHEMA)
 
 
 def strict_scan(lines: DataFrame, entity: str = "customer", selector=_DEFAULT) -> DataFrame:

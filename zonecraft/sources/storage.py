@@ -46,6 +46,16 @@ def complete_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[s
     return sorted(out)
 
 
+def hidden_files(spark: SparkSession, folder: str, suffix: str) -> list[str]:
+    """Files of a folder that Spark's readers pass over, since their names begin
+    with ``_`` or ``.``, and that end in ``suffix``."""
+    if not exists(spark, folder):
+        return []
+    fs, p = _fs(spark, folder)
+    paths = [s.getPath() for s in fs.listStatus(p) if s.isFile()]
+    return sorted(x.toString() for x in paths if x.getName()[:1] in ("_", ".") and x.getName().endswith(suffix))
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it (used for run manifests)."""
     fs, p = _fs(spark, path)
