@@ -43,13 +43,16 @@ def is_stored(spark: SparkSession, path: str, append_as: str | None = None) -> b
     return is_complete(spark, path if append_as is None else f"{path.rstrip('/')}/{APPENDED}{append_as}")
 
 
-def read_zone(spark: SparkSession, path: str, schema: T.StructType, fmt: str = "json") -> DataFrame:
-    """Read a committed zone table, appended rows included, with its schema;
-    fail if there is no complete write."""
-    folders = [path] if is_complete(spark, path) else []
-    folders += complete_subfolders(spark, path, APPENDED)
-    if not folders:
-        raise FileNotFoundError(f"zone table {path} is missing or was not completely written")
+def read_zone(spark: SparkSession, path: str | list[str], schema: T.StructType, fmt: str = "json") -> DataFrame:
+    """Read a committed zone table, which may lie in several folders, appended
+    rows included, with its schema; fail where there is no complete write."""
+    folders = []
+    for part in [path] if isinstance(path, str) else path:
+        found = [part] if is_complete(spark, part) else []
+        found += complete_subfolders(spark, part, APPENDED)
+        if not found:
+            raise FileNotFoundError(f"zone table {part} is missing or was not completely written")
+        folders += found
     return spark.read.schema(schema).format(fmt).load(folders)
 
 

@@ -79,3 +79,21 @@ def write_json(spark: SparkSession, path: str, value) -> None:
 def read_json(spark: SparkSession, path: str):
     text = read_text(spark, path)
     return None if text is None else json.loads(text)
+
+
+def publish_json(spark: SparkSession, path: str, value) -> None:
+    """Write a small JSON file that appears at ``path`` whole or not at all."""
+    draft = f"{path}.draft"
+    write_json(spark, draft, value)
+    fs, p = _fs(spark, path)
+    jvm = spark.sparkContext._jvm
+    if fs.exists(p) or not fs.rename(jvm.org.apache.hadoop.fs.Path(draft), p):
+        raise FileExistsError(f"{path} was written by another run")
+
+
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the files directly in a folder, in order; none if it is missing."""
+    if not exists(spark, folder):
+        return []
+    fs, p = _fs(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
