@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from zonecraft.operators import joins
 from zonecraft.plans import activity, audits, cleaning, zone
 
 from comparisons import data_dir
@@ -55,3 +56,23 @@ def test_same_rows_for_any_partition_count(spark, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", before)
     assert few == many
+
+
+def test_joins_of_unbuilt_tables_are_planned_from_the_landing_tables(spark, monkeypatch):
+    """Making the training table measures trusted customers alone and counts only landed times."""
+    measured, counted = [], []
+
+    def fits(df, *args):
+        measured.append(df.columns)
+        return real_fits(df, *args)
+
+    def hot(big, small, *args):
+        counted.append((big.columns, small.columns, plan_text(big).count("Join"), plan_text(small).count("Join")))
+        return real_hot(big, small, *args)
+
+    real_fits, real_hot = joins.fits_broadcast, joins.hot_keys
+    monkeypatch.setattr(joins, "fits_broadcast", fits)
+    monkeypatch.setattr(joins, "hot_keys", hot)
+    zone.machine_learning_curated(spark, data_dir("odd"))
+    assert counted == [(["timestamp"], ["sensorReadingTime"], 0, 0)]
+    assert len(measured) == 2 and not any("distanceFromObject" in columns for columns in measured)

@@ -11,7 +11,7 @@ from hand_rows import T0, frames
 from zonecraft.plans import outputs, repairs, training_days, zone, zone_run
 from zonecraft.schemas import CUSTOMER_COLUMNS, zone_path
 from zonecraft.session import work_dir
-from zonecraft.sources import storage
+from zonecraft.sources import catalog, storage
 from zonecraft.sources.sinks import write_zone
 
 
@@ -119,3 +119,32 @@ def test_repair_list(spark):
         (step, 2, "misspelled_field", "sensorreadingtime"),
         (step, 4, "invalid_line", ""),
     ]
+
+
+def test_a_table_registered_again_follows_its_folder(spark):
+    """A replaced export with other columns, and landing tables of a second root."""
+    folder = work_dir(spark, "export")
+    spark.createDataFrame([(1, "a")], "n long, t string").write.json(folder)
+    catalog.register_discovered(spark, "replaced_export", folder)
+    assert spark.table("replaced_export").columns == ["n", "t"]
+    spark.createDataFrame([(1, 2.5), (2, None), (3, 4.5)], "n long, more double").write.mode("overwrite").json(folder)
+    for _ in range(2):
+        catalog.register_discovered(spark, "replaced_export", folder)
+        assert sorted(spark.table("replaced_export").columns) == ["more", "n"]
+        assert spark.sql("SELECT count(*), sum(more) FROM replaced_export").first()[:] == (3, 7.0)
+
+    roots = [landing_root(spark), landing_root(spark)]
+    frames(spark)[0].limit(1).write.mode("overwrite").json(zone_path(roots[1], "customer", "landing"))
+    counts = []
+    for root in roots:
+        catalog.register_landing(spark, root, "two_roots")
+        counts.append(spark.table("two_roots.customer_landing").count())
+    assert counts[0] > counts[1] == 1
+
+
+def test_tables_with_data_of_their_own_are_not_replaced(spark):
+    spark.sql("CREATE TABLE own_data (a INT) USING parquet")
+    folder = work_dir(spark, "export")
+    spark.createDataFrame([(1,)], "b long").write.json(folder)
+    with pytest.raises(ValueError, match="own_data"):
+        catalog.register_discovered(spark, "own_data", folder)

@@ -64,7 +64,7 @@ def distance_model_scores(features: DataFrame, max_depth: int = 8, seed: int = 1
 
 def distance_from_motion_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Test error of a distance-from-motion model against a mean baseline."""
-    return distance_model_scores(training.ml_training_features(spark, tables_dir))
+    return distance_model_scores(training.training_features(training.ml_curated_same_person(spark, tables_dir)))
 
 
 def balance_scores(same_person: DataFrame) -> DataFrame:

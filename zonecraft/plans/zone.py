@@ -101,22 +101,37 @@ def curated_customers(trusted: DataFrame, trusted_reading_rows: DataFrame) -> Da
     return curated_with_counts(trusted, trusted_reading_rows).select(*CURATED_COLUMNS)
 
 
-def trusted_steps(steps: DataFrame, curated: DataFrame, policy: JoinPolicy = DEFAULT_POLICY) -> DataFrame:
-    """Every pair of a step row and a curated customer with the same serial."""
+def trusted_steps(
+    steps: DataFrame, curated: DataFrame, policy: JoinPolicy = DEFAULT_POLICY, curated_bound: DataFrame | None = None
+) -> DataFrame:
+    """Every pair of a step row and a curated customer with the same serial.
+
+    ``curated_bound``, a frame at least as large as ``curated``, is measured in
+    its place where that is not stored yet.
+    """
     step_cols = ["sensorReadingTime", "serialNumber", "distanceFromObject"]
     k = curated.select(*CURATED_COLUMNS).withColumnRenamed("serialNumber", "__serial")
-    joined = equi_join(steps.select(*step_cols), k, "serialNumber", "__serial", policy=policy)
+    joined = equi_join(steps.select(*step_cols), k, "serialNumber", "__serial", policy=policy, small_bound=curated_bound)
     return joined.select(*STEP_TRUSTED_COLUMNS)
 
 
 def training_rows(
-    trusted_reading_rows: DataFrame, trusted_step_rows: DataFrame, policy: JoinPolicy = DEFAULT_POLICY
+    trusted_reading_rows: DataFrame,
+    trusted_step_rows: DataFrame,
+    policy: JoinPolicy = DEFAULT_POLICY,
+    landing: tuple[DataFrame, DataFrame] | None = None,
 ) -> DataFrame:
     """Every trusted reading paired with every trusted step row at the same
-    millisecond.  An instant with a readings and s step rows gives a*s rows."""
+    millisecond.  An instant with a readings and s step rows gives a*s rows.
+
+    Where the trusted rows are not stored yet, ``landing``, the readings and step
+    rows they come from, shows which instants are crowded.
+    """
+    if landing is not None:
+        landing = landing[0].select("timestamp"), landing[1].select("sensorReadingTime")
     q = prefix_columns(trusted_step_rows.select(*STEP_TRUSTED_COLUMNS), STEP_PREFIX, keep=["sensorReadingTime"])
     joined = equi_join(
-        trusted_reading_rows.select(*TRUSTED_READING_COLUMNS), q, "timestamp", "sensorReadingTime", policy=policy
+        trusted_reading_rows.select(*TRUSTED_READING_COLUMNS), q, "timestamp", "sensorReadingTime", policy=policy, counted=landing
     )
     return joined.select(*TRAINING_COLUMNS)
 
@@ -244,10 +259,13 @@ def accelerometer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> Da
 
 
 def customer_trusted_to_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Curated customers: one row per trusted e-mail with a trusted reading."""
+    """Curated customers: one row per trusted e-mail with a trusted reading.
+
+    A customer's smallest trusted reading is the smallest landed one, so the
+    readings are reduced before any join.
+    """
     c, a, _ = _landing(spark, tables_dir)
-    t = trusted_customers(c)
-    return curated_customers(t, trusted_readings(a, t))
+    return curated_customers(trusted_customers(c), a)
 
 
 def step_trainer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,17 +276,20 @@ def step_trainer_landing_to_trusted(spark: SparkSession, tables_dir: str) -> Dat
 def zone_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     """All five zone tables over one folder of landing tables.
 
-    The tables are computed from the landing tables each time they are read.
+    The tables are computed from the landing tables each time they are read, and
+    their joins are planned from narrow scans of these, never from one another.
     Where several are needed, :func:`zonecraft.plans.zone_run.zone_run` stores
     each stage and builds the next from it.
     """
     c, a, s = _landing(spark, tables_dir)
     t = trusted_customers(c)
     r = trusted_readings(a, t)
-    k = curated_customers(t, r)
-    q = trusted_steps(s, k)
+    k = curated_customers(t, a)
+    # every curated row is a trusted record and a reading, whose user is the record's e-mail
+    bound = t.withColumns({"user": F.col("email"), "timestamp": F.lit(0), "x": F.lit(0.0), "y": F.lit(0.0), "z": F.lit(0.0)})
+    q = trusted_steps(s, k, curated_bound=bound)
     return {"customer_trusted": t, "accelerometer_trusted": r, "customers_curated": k,
-            "step_trainer_trusted": q, "machine_learning_curated": training_rows(r, q)}
+            "step_trainer_trusted": q, "machine_learning_curated": training_rows(r, q, landing=(a, s))}
 
 
 def machine_learning_curated(spark: SparkSession, tables_dir: str) -> DataFrame:
