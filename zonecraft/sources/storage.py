@@ -7,6 +7,7 @@ commit protocol writes ``_SUCCESS`` last) and record small run manifests.
 from __future__ import annotations
 
 import json
+from collections.abc import Callable
 
 from pyspark.sql import SparkSession
 
@@ -27,8 +28,10 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
     return exists(spark, folder.rstrip("/") + "/_SUCCESS")
 
 
-def complete_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    """Subfolders of ``folder`` named ``prefix...`` that hold a committed write.
+def complete_subfolders(
+    spark: SparkSession, folder: str, prefix: str, wanted: Callable[[str], bool] = lambda name: True
+) -> list[str]:
+    """Subfolders of ``folder`` named ``prefix...`` that are ``wanted`` and hold a committed write.
 
     One listing of the folder plus one check per subfolder; used for
     micro-batch output, which has one subfolder per batch.
@@ -39,7 +42,7 @@ def complete_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[s
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and name.startswith(prefix):
+        if status.isDirectory() and name.startswith(prefix) and wanted(name):
             path = status.getPath().toString()
             if is_complete(spark, path):
                 out.append(path)
@@ -97,3 +100,14 @@ def file_names(spark: SparkSession, folder: str) -> list[str]:
         return []
     fs, p = _fs(spark, folder)
     return sorted(s.getPath().getName() for s in fs.listStatus(p) if s.isFile())
+
+
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """Bytes of every data file below a folder."""
+    fs, p = _fs(spark, folder)
+    found, sizes = fs.listFiles(p, True), []
+    while found.hasNext():
+        status = found.next()
+        if status.getPath().getName()[:1] not in ("_", "."):
+            sizes.append(status.getLen())
+    return sizes
