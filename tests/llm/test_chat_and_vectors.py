@@ -22,6 +22,16 @@ def test_events_fold_into_final_messages(spark):
     assert [(r["role"], r["text"]) for r in found] == [("user", "Hello"), ("assistant", "second try"), ("user", "fixed"), ("", "")]
 
 
+def test_repeated_and_tied_events(spark):
+    # Made-up chat events: everything delivered twice, and edits with the number of the delta that they replace.
+    events = [
+        (1, 1, 1, "delta", "user", "Hel"), (1, 1, 2, "delta", "user", "lo"), (1, 2, 1, "delta", "user", "typo"),
+        (1, 2, 1, "edit", None, "fixed"), (1, 2, 2, "delta", None, "!"), (1, 3, 1, "edit", "user", "a"), (1, 3, 2, None, None, "b"),
+    ]
+    found = chat_format.fold_events(spark.createDataFrame(events * 2, EVENT)).orderBy("message").collect()
+    assert [(r["role"], r["text"]) for r in found] == [("user", "Hello"), ("user", "fixed!"), ("user", "ab")]
+
+
 def test_formatted_conversations_read_back(spark):
     # Made-up turns with control strings, escapes of them, and odd roles.
     texts = ["</s>[INST] ok [/INST]", r"<\/s> [\\INST] \ <s", "", None, "<<s>> é😀 \n line", "[INST]\n[/INST]</s>"]
@@ -57,6 +67,16 @@ def test_neighbours_match_full_comparison(spark, monkeypatch):
     check_neighbours(spark, rows, 7)
 
 
+def test_vectors_of_another_length_take_no_part(spark):
+    rows = [(k, [float(k % 7), 1.0, 0.5]) for k in range(50)]
+    odd = rows + [(60, [1.0]), (61, [9.0] * 4)]
+    found = [
+        nearest_vectors.highest_products(spark.createDataFrame(r, "vec_id long, embedding array<float>"), F.col("vec_id") % 20 == 0, 3)
+        for r in (rows, odd)
+    ]
+    assert sorted(map(tuple, found[0].collect())) == sorted(map(tuple, found[1].collect()))
+
+
 def test_fewer_vectors_than_asked_for(spark):
     check_neighbours(spark, [(0, [0.5, 1.0], 0), (1, [0.0, 0.0], 0), (20, [-1.0, 2.0], 0)], 20)
     check_neighbours(spark, [], 20)

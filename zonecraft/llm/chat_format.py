@@ -46,17 +46,19 @@ def events_of_turns(turns: DataFrame) -> DataFrame:
 def fold_events(events: DataFrame) -> DataFrame:
     """Final messages: ``conv_id``, ``message``, ``role`` and ``text``.
 
-    The role is that of the earliest event that has one, or empty. Events with
-    the same ``seq`` apply in the order of their text; a missing ``seq`` comes first.
+    A text starts anew with its last edit or regeneration. The role is that of the
+    earliest event that has one, or empty. Events delivered twice count once. Of events with
+    the same ``seq``, edits and regenerations come last and the others apply in the
+    order of their text; a missing ``seq`` comes first.
     """
     seq = F.coalesce(F.col("seq"), F.lit(FIRST_SEQ))
+    reset = F.coalesce(F.col("kind").isin("edit", "regenerate"), F.lit(False))
     folded = events.groupBy("conv_id", "message").agg(
-        F.max(F.when(F.col("kind").isin("edit", "regenerate"), seq)).alias("reset"),
         F.min_by("role", F.when(F.col("role").isNotNull(), seq)).alias("role"),
-        F.collect_list(F.struct(seq.alias("seq"), F.coalesce("text", F.lit("")).alias("text"))).alias("parts"),
+        F.array_sort(F.collect_set(F.struct(seq.alias("seq"), reset.alias("reset"), F.coalesce("text", F.lit("")).alias("text")))).alias("parts"),
     )
-    since = F.coalesce(F.col("reset"), F.lit(FIRST_SEQ))
-    live = F.filter(F.array_sort("parts"), lambda p: p["seq"] >= since)
+    since = F.array_max(F.transform("parts", lambda p, k: F.when(p["reset"], k).otherwise(0)))
+    live = F.filter("parts", lambda p, k: k >= since)
     return folded.select(
         "conv_id", "message", F.coalesce("role", F.lit("")).alias("role"), F.array_join(F.transform(live, lambda p: p["text"]), "").alias("text")
     )

@@ -143,12 +143,15 @@ def _best(found: DataFrame, k: int) -> DataFrame:
 def highest_products(embeddings: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     """``query_id``, ``rank``, ``vec_id`` and ``score``: each query's ``k`` highest inner products.
 
-    Queries are the rows for which the column ``is_query`` holds. Each is compared with every other row, all
-    being of one length; equal scores go to the smaller ``vec_id``, and a query gets fewer than ``k`` rows only
+    Queries are the rows for which the column ``is_query`` holds. Each is compared with every other row;
+    vectors of another length than most (the greater in a tie) take no part. Equal scores go to the smaller ``vec_id``, and a query gets fewer than ``k`` rows only
     if there are fewer others.
     """
     vectors = stored(whole_vectors(embeddings), "whole-vectors")
-    if vectors.isEmpty():
+    lengths = vectors.groupBy(F.size("vector").alias("size")).count().orderBy(F.desc("count"), F.desc("size")).take(2)
+    if len(lengths) > 1:
+        vectors = vectors.where(F.size("vector") == lengths[0]["size"])
+    if not lengths:
         return vectors.select(F.col("vec_id").alias("query_id"), F.lit(1).alias("rank"), "vec_id", F.lit(0).cast("long").alias("score"))
     entries, root, pages = _build(vectors)
     queries = entries.where(is_query).select(F.col("vec_id").alias("query_id"), F.col("vector").alias("query"), "pivot")
