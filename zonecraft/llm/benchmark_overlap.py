@@ -2,11 +2,11 @@
 
 Items are short and documents long, so similarity between the two says little;
 what counts is containment, the share of an item's five-word runs that a
-document holds. Items are partitioned by size. From its size follows how many
-consecutive runs a document must share with an item to reach the wanted
-containment; the MinHash of every window of that many runs makes up the item's
-signature. A document that holds none of these values cannot contain the item.
-For the others the containment is counted exactly. Items of fewer than five
+document holds. Items are partitioned by size, and from the size follows how many
+runs may be missing in a document that contains the item. The item's MinHash
+signature is one value longer than that: its lowest hashes, of which such a
+document therefore holds at least one. For documents that hold one the
+containment is counted exactly. Items of fewer than five
 words are looked up among the document's runs of as many words.
 """
 
@@ -29,14 +29,14 @@ BLOCK_ITEMS = 50_000
 FILTER_BITS = 22
 
 
-def shared_run(size: int, containment: float) -> int:
-    """How many consecutive runs of words of an item with ``size`` of them are surely in a document that contains it.
+def signature_length(largest: int, containment: float) -> int:
+    """How many MinHash values an item with up to ``largest`` distinct runs of words needs.
 
-    Up to ``missing`` runs may be absent, and each changed place costs at least
-    ``SHINGLE_WORDS - 1`` of them.
+    A document that contains the item lacks at most a share of 1 - ``containment``
+    of its runs. Of any more runs than that it has at least one, in whatever
+    order they stand in it, so looking these up finds every such document.
     """
-    missing = int(size * (1 - containment) + 1e-9)
-    return -(-(size - missing) // (missing // (SHINGLE_WORDS - 1) + 1))
+    return int(largest * (1 - containment) + 1e-9) + 1
 
 
 @dataclass(frozen=True)
@@ -65,20 +65,20 @@ def index_items(items: list[tuple[int, str | None]], containment: float = CONTAI
             value = found[bounds[own]]
             order = np.argsort(value, kind="stable")
             short[size] = value[order], own[order]
-    width_of = {}
-    for size_class in {len(r).bit_length() for r in runs if len(r)}:
-        width_of[size_class] = min(shared_run(n, containment) for n in range(1 << (size_class - 1), 1 << size_class))
+    runs = [np.unique(r) for r in runs]
     values, owners = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
     for k, r in enumerate(runs):
         if words[k] >= SHINGLE_WORDS:
-            low = np.unique(np.lib.stride_tricks.sliding_window_view(mix(r), width_of[len(r).bit_length()]).min(1))
+            # Items are partitioned by size; those of a partition have signatures of one length.
+            largest = (1 << len(r).bit_length()) - 1
+            low = np.sort(mix(r))[: signature_length(largest, containment)]
             values.append(low)
             owners.append(np.full(len(low), k))
     values, owners = np.concatenate(values), np.concatenate(owners)
     order = np.argsort(values, kind="stable")
     possible = np.zeros(1 << FILTER_BITS, bool)
     possible[(values >> np.uint64(64 - FILTER_BITS)).astype(np.int64)] = True
-    return ItemIndex(values[order], owners[order], possible, [i for i, _ in items], [np.unique(r) for r in runs], short)
+    return ItemIndex(values[order], owners[order], possible, [i for i, _ in items], runs, short)
 
 
 def _matches(texts: pa.Array, index: ItemIndex, containment: float) -> list[list[dict]]:
@@ -123,8 +123,8 @@ def items_in(text: Column, index: ItemIndex, containment: float = CONTAINMENT) -
 
 
 def item_blocks(items: DataFrame, block_items: int = BLOCK_ITEMS) -> Iterator[ItemIndex]:
-    """Indexes of about ``block_items`` items each that together cover all items with an id."""
-    known = items.where(F.col("item_id").isNotNull()).select("item_id", "text").distinct()
+    """Indexes of about ``block_items`` items each that together cover all items, those without an id included."""
+    known = items.select("item_id", "text").distinct()
     blocks = max(-(-known.count() // block_items), 1)
     for block in range(blocks):
         rows = known.where(F.pmod(F.xxhash64("item_id"), F.lit(blocks)) == block).orderBy("item_id", "text").collect()
