@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, content string, start int"
+COLUMNS = "doc_id long, text string, lang string, source string, n_chars long, content string, start int, n_words string"
 WORDS = {
     "en": "the of and river stone house walking under bright morning people garden window letter".split(),
     "fr": "le la des rivière pierre maison marcher sous brillant matin jardin fenêtre lettre gens".split(),
@@ -18,8 +18,8 @@ def prose(seed: int, n: int, lang: str = "en") -> str:
 
 
 def frame(spark, texts: dict[int | None, str | None], lang: str | None = None):
-    """Documents with two more columns, whose names the operators use inside."""
-    rows = [(i, t, lang, None, len(t or ""), "mine", 7) for i, t in texts.items()]
+    """Documents with more columns, whose names the operators use inside."""
+    rows = [(i, t, lang, None, len(t or ""), "mine", 7, "own") for i, t in texts.items()]
     return spark.createDataFrame(rows, COLUMNS)
 
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 from rows import frame, odd_texts, prose
 
-from zonecraft.llm import language_id, quality, toxicity
+from zonecraft.llm import language_id, quality, samples, toxicity
 
 # Made-up insults stand for toxic words.
 INSULTS = ["blockheaded", "nincompoop", "scallywag"]
@@ -25,11 +25,11 @@ def test_language_of_unseen_texts(spark):
     known = frame(spark, {k: prose(k, 60) for k in range(30)}, "en").unionByName(frame(spark, {100 + k: prose(k, 60, "fr") for k in range(20)}, "fr"))
     model = language_id.fit_languages(known.unionByName(frame(spark, {500: None}, "xx")))
     assert model.languages == ("en", "fr")
-    texts = {k: prose(k + 1000, 25, "fr" if k % 2 else "en") for k in range(40)} | odd_texts()
+    texts = {k: prose(k + 1000, 25, "fr" if k % 2 else "en") for k in range(40)} | odd_texts() | {950: "² ½ ① 7"}
     docs = frame(spark, texts)
     rows = {r["doc_id"]: r for r in docs.select("doc_id", language_id.language_of(F.col("text"), model).alias("x")).select("doc_id", "x.*").collect()}
     assert all(rows[k]["lang_pred"] == ("fr" if k % 2 else "en") and rows[k]["accepted"] for k in range(40))
-    for k in (900, 901, 902, 904):
+    for k in (900, 901, 902, 904, 950):
         assert (rows[k]["lang_pred"], rows[k]["score"], rows[k]["accepted"]) == ("und", 0.0, False)
 
 
@@ -58,6 +58,16 @@ def test_classifier_on_unseen_texts(spark, fit, score, label, good, bad):
     assert all(0 <= s <= 1 for s in found.values()) and found[900] == found[901]
 
 
+def test_long_texts_are_sampled_from_start_to_end(spark):
+    text = " ".join(str(k) for k in range(10_000))
+    found = spark.createDataFrame([(text,), ("short",), (None,)], "t string").select(samples.spread_passages(F.col("t"), 800)).collect()
+    assert found[1][0] == "short" and found[2][0] is None
+    pieces = [found[0][0][k * 101 : k * 101 + 100] for k in range(8)]
+    places = [text.index(p) for p in pieces]
+    assert places[0] == 0 and places[-1] == len(text) - 100
+    assert max(b - a for a, b in zip(places, places[1:])) < len(text) / 6
+
+
 def test_classifiers_without_labels(spark):
     docs = frame(spark, {1: "text", 2: None})
     for fit, score, label in ((toxicity.fit_toxicity, toxicity.toxicity_of, "toxic"), (quality.fit_quality, quality.quality_of, "quality")):

@@ -1,5 +1,6 @@
 """Near duplicates, repeated passages and benchmark items against brute force."""
 
+import random
 import re
 from collections import Counter
 
@@ -102,7 +103,7 @@ def test_repeated_passages_match_brute_force(spark):
     seen = Counter(tuple(w[k : k + size]) for w in words.values() for k in range(len(w) - size + 1))
     docs = frame(spark, texts)
     cut = repeated_passages.without_repeats(docs, size)
-    assert cut.columns == [*docs.columns, "n_words", "n_removed"]
+    assert cut.columns == [*docs.columns, "n_removed"]  # the documents have a column n_words of their own
     for row in cut.collect():
         own = words[row["doc_id"]]
         gone = {k + j for k in range(len(own) - size + 1) if seen[tuple(own[k : k + size])] > 1 for j in range(size)}
@@ -134,6 +135,26 @@ def test_short_items_are_found_inside_longer_documents(spark):
     assert sorted(found) == [(1, 1), (1, 2), (1, 3), (1, 5), (2, 4), (5, 3)]
 
 
+def test_items_are_found_in_any_order_of_their_runs(spark):
+    """Documents of overlapping excerpts, in random order, that hold at least 80 % of an item's runs."""
+    words = [f"w{k}" for k in range(104)]
+    rng, texts = random.Random(6), {}
+    for k in range(60):
+        cuts = sorted(rng.sample(range(100), rng.randint(5, 20)))
+        parts = [words[a : b + 4] for a, b in zip([0, *cuts], [*cuts, 100])]
+        rng.shuffle(parts)
+        texts[k] = " ".join(f"{' '.join(p)} x{k}y{n}" for n, p in enumerate(parts) if n or k % 2)
+    runs = {tuple(words[k : k + 5]) for k in range(100)}
+    expected = set()
+    for k, text in texts.items():
+        own = text.split()
+        if len(runs & {tuple(own[n : n + 5]) for n in range(len(own))}) >= 80:
+            expected.add((k, None))
+    benchmark = spark.createDataFrame([(None, " ".join(words))], "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_overlap.contained_items(frame(spark, texts), benchmark).collect()}
+    assert found == expected and len(found) > 20
+
+
 def test_blocks_cover_all_items(spark):
     benchmark = spark.createDataFrame([(k, prose(k, 10)) for k in range(25)], "item_id long, text string")
     blocks = list(benchmark_overlap.item_blocks(benchmark, block_items=10))

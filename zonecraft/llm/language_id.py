@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,7 +19,7 @@ PASSAGE_CHARS = 200
 DICTIONARY_BYTES = 64 << 10
 PASSAGES = 400
 MIN_MARGIN = 0.002
-LETTER = re.compile(r"[^\W\d_]")
+LETTER = regex.compile(r"\p{L}")
 RESULT = "struct<lang_pred: string, score: double, margin: double, accepted: boolean>"
 
 

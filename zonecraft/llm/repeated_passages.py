@@ -132,8 +132,10 @@ def _cut(text: str, spans: list[dict] | None, size: int) -> tuple[str, int, int]
     return data[keep].tobytes().decode(), len(starts), int(gone.sum())
 
 
-def without_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
-    """``docs`` with the words of repeated passages cut out of ``text``, and ``n_words`` and ``n_removed`` added.
+def without_repeats(docs: DataFrame, size: int = PASSAGE_WORDS, counts: bool = True) -> DataFrame:
+    """``docs`` with the words of repeated passages cut out of ``text``.
+
+    With ``counts``, ``n_words`` and ``n_removed`` follow, in place of columns of the same names.
 
     Words lie between ASCII white space. A word goes if any window of ``size``
     words that covers it has the same words as another window, in the same or
@@ -153,8 +155,9 @@ def without_repeats(docs: DataFrame, size: int = PASSAGE_WORDS) -> DataFrame:
 
     spans = repeated_spans(docs.select("doc_id", "text"), size).toDF("__id", "__spans")
     joined = docs.join(spans, docs["doc_id"] == spans["__id"], "left").withColumn("__cut", cut("text", "__spans"))
-    kept = [F.col("__cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns]
-    return joined.select(*kept, "__cut.n_words", "__cut.n_removed")
+    added = ["n_words", "n_removed"] if counts else []
+    kept = [F.col("__cut.text").alias(c) if c == "text" else F.col(f"`{c}`") for c in docs.columns if c.lower() not in added]
+    return joined.select(*kept, *[F.col(f"__cut.{c}") for c in added])
 
 
 def unique_text_digests(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -100,8 +100,8 @@ def _contents(toxic: list[str], ordinary: list[str]) -> tuple[bytes, bytes]:
 def fit_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Learn from ``labels.toxic`` (1 or 0) on a sample bounded by ``SAMPLE_PER_LABEL`` texts per label.
 
-    The sample takes the lowest hashes of ``doc_id`` and up to ``SAMPLE_CHARS``
-    characters of a text. Weights are fitted on a third of it with dictionaries
+    The sample takes the lowest hashes of ``doc_id``; texts longer than ``SAMPLE_CHARS``
+    give passages spread over their whole length. Weights are fitted on a third of it with dictionaries
     from the other two thirds; the final dictionaries use all of it.
     Without labelled texts of both kinds every text scores 0.
     """
