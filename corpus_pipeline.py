@@ -2,7 +2,9 @@
 
 Each stage takes the session, the documents its predecessor kept and the
 folder of the input tables, and returns the documents it keeps; the last one
-returns their tokens.
+returns their tokens.  Other columns of the documents go through unchanged,
+whatever their names.  A null or empty text has no language, so the first stage
+drops it; later stages would keep it.  No documents give no tokens.
 """
 
 from __future__ import annotations
@@ -33,8 +35,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages out of texts that occur more than once; ``n_chars`` follows the new text."""
-    cut = without_repeats(docs)
-    return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
+    return without_repeats(docs, counts=False).withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
