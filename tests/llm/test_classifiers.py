@@ -1,6 +1,7 @@
 """Classifiers by accuracy on texts they have not seen."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from rows import frame, odd_texts, prose
@@ -73,3 +74,12 @@ def test_classifiers_without_labels(spark):
     for fit, score, label in ((toxicity.fit_toxicity, toxicity.toxicity_of, "toxic"), (quality.fit_quality, quality.quality_of, "quality")):
         model = fit(docs, spark.createDataFrame([], f"doc_id long, {label} int"))
         assert len(set(scores(docs.select("doc_id", score(F.col("text"), model).alias("score"))).values())) == 1
+
+
+def test_long_texts_score_the_same_in_pieces():
+    weights = quality.train(["good prose, well told " * 40, "x9 q7 zz " * 90], np.float32([1, 0]), epochs=3)
+    for text in ("", "é", "good prose " * 700, "good prose, " * 300 + "q7 zz é " * 301, "a" * 1024):
+        texts = pa.array([text])
+        whole = quality._forward(weights, *quality.passages(texts))["score"]
+        for piece in (512, 1024, 1 << 20):
+            assert np.allclose(quality.long_text_score(weights, texts, piece), whole, atol=1e-5)

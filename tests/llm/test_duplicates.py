@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 from rows import frame, odd_texts, prose
 
-from zonecraft.llm import benchmark_overlap, near_duplicates, repeated_passages
+from zonecraft.llm import benchmark_overlap, near_duplicates, repeated_passages, words
 from zonecraft.llm.components import components
 
 
@@ -167,3 +168,14 @@ def test_empty_tables(spark):
     assert near_duplicates.near_duplicate_groups(docs).count() == 0
     assert repeated_passages.without_repeats(docs).count() == 0
     assert benchmark_overlap.contained_items(docs, benchmark).count() == 0
+
+
+def test_byte_hashes_do_not_depend_on_the_piece():
+    rng = np.random.default_rng(5)
+    data = rng.integers(0, 256, 1_000).astype(np.uint8)
+    edges = np.append(np.unique(rng.integers(0, 1_000, 120)), 1_000)
+    starts, ends = edges[:-1], edges[1:]
+    whole = words.RangeHash(data.astype(np.uint64) + np.uint64(1))(starts, ends)
+    for piece in (1, 7, 250, 1_000, 4_096):
+        assert (words._byte_hashes(data, starts, ends, piece) == whole).all()
+    assert len(words._byte_hashes(data[:0], starts[:0], ends[:0])) == 0

@@ -49,11 +49,15 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _forward(w: Weights, profile: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
-    starts = np.cumsum(counts) - counts
+def _encode(w: Weights, profile: np.ndarray) -> tuple[np.ndarray, ...]:
     code = np.tanh(profile @ w["encode"] + w["encode_bias"])
     signal, gate = np.tanh(code @ w["signal"]), _sigmoid(code @ w["gate"])
-    energy = (signal * gate) @ w["attend"]
+    return code, signal, gate, (signal * gate) @ w["attend"]
+
+
+def _forward(w: Weights, profile: np.ndarray, counts: np.ndarray) -> dict[str, np.ndarray]:
+    starts = np.cumsum(counts) - counts
+    code, signal, gate, energy = _encode(w, profile)
     energy = np.exp(energy - np.repeat(np.maximum.reduceat(energy, starts), counts))
     attention = energy / np.repeat(np.add.reduceat(energy, starts), counts)
     pooled = np.add.reduceat(attention[:, None] * code, starts)
@@ -63,6 +67,25 @@ def _forward(w: Weights, profile: np.ndarray, counts: np.ndarray) -> dict[str, n
     }
 
 
+def long_text_score(w: Weights, text: pa.Array, piece: int = SLICE_BYTES) -> np.ndarray:
+    """The score of one text, as ``_forward`` gives it, with the passages of one piece in memory at a time.
+
+    ``piece`` is a multiple of ``PASSAGE_BYTES``. The weighted sum of the encodings so far is
+    rescaled whenever a passage with a higher energy turns up.
+    """
+    data, _ = text_bytes(text)
+    top, weight, pooled = -np.inf, 0.0, np.zeros(HIDDEN)
+    for at in range(0, max(len(data), 1), piece):
+        # One byte more completes the last pair; the passage it opens is left out.
+        part = pa.array([data[at : at + piece + 1].tobytes()], pa.binary())
+        code, _, _, energy = _encode(w, passages(part)[0][: piece // PASSAGE_BYTES])
+        higher = max(top, float(energy.max()))
+        share = np.exp(energy.astype(np.float64) - higher)
+        scale = np.exp(top - higher)
+        weight, pooled, top = weight * scale + share.sum(), pooled * scale + share @ code, higher
+    return _sigmoid(pooled / weight @ w["out"] + w["out_bias"])
+
+
 def _gradients(w: Weights, profile: np.ndarray, counts: np.ndarray, labels: np.ndarray) -> Weights:
     f = _forward(w, profile, counts)
     error = (f["score"] - labels) / len(labels)
@@ -124,7 +147,11 @@ def quality_of(text: Column, weights: Weights) -> Column:
     @F.arrow_udf("double")
     def score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            scores = [_forward(weights, *passages(texts))["score"] for texts in slices(batch, SLICE_BYTES)]
+            # a text longer than a slice is alone in its own
+            scores = [
+                long_text_score(weights, texts) if len(texts) == 1 else _forward(weights, *passages(texts))["score"]
+                for texts in slices(batch, SLICE_BYTES)
+            ]
             yield pa.array(np.concatenate([np.zeros(0), *scores]), pa.float64())
 
     return score(text)

@@ -44,6 +44,30 @@ class RangeHash:
         return mix(content + (ends - starts).astype(np.uint64))
 
 
+def _byte_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, piece: int = SLICE_BYTES) -> np.ndarray:
+    """What ``RangeHash`` gives for ascending, non-empty ranges of bytes, from sums over one piece of the bytes at a time.
+
+    A very long text so takes memory by its words, not by a multiple of its bytes.
+    """
+    content, before = np.empty(len(starts), np.uint64), np.empty(len(starts), np.uint64)
+    inverse = np.empty(len(starts), np.uint64)
+    total, power, back = 0, 1, 1
+    for at in range(0, len(data), piece):
+        part = RangeHash(data[at : at + piece].astype(np.uint64) + np.uint64(1))
+        first, last = np.searchsorted(starts, (at, at + piece))
+        inner = starts[first:last] - at
+        before[first:last] = part.sums[inner] * np.uint64(power) + np.uint64(total)
+        inverse[first:last] = RangeHash.inverses[inner] * np.uint64(back)
+        first, last = np.searchsorted(ends, (at, at + piece), side="right")
+        content[first:last] = part.sums[ends[first:last] - at] * np.uint64(power) + np.uint64(total)
+        total = (total + int(part.sums[-1]) * power) % 2**64
+        power = power * pow(int(BASE), piece, 2**64) % 2**64
+        back = back * pow(int(BASE_INVERSE), piece, 2**64) % 2**64
+    content -= before
+    content *= inverse
+    return mix(content + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(texts: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """The hash of every word of all texts in a row, and where each text's words start (with the end of the last).
 
@@ -59,7 +83,7 @@ def word_hashes(texts: pa.Array, fold: bool = False) -> tuple[np.ndarray, np.nda
     starts, ends = at[:-1], at[1:]
     word = ~outside[starts]
     starts, ends = starts[word], ends[word]
-    return RangeHash(data.astype(np.uint64) + np.uint64(1))(starts, ends), np.searchsorted(starts, offsets)
+    return _byte_hashes(data, starts, ends), np.searchsorted(starts, offsets)
 
 
 def shingles(texts: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
