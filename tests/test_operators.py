@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
 
 from zonecraft.operators.components import bipartite_components
 from zonecraft.operators.dedup import latest_per_key
@@ -94,6 +95,9 @@ def test_filter_rows_with_column_or_callable(spark):
     by_callable = filter_rows(df, lambda row: row["research"] is not None)
     assert sorted(r.k for r in by_column.collect()) == [2, 3]
     assert sorted(r.k for r in by_callable.collect()) == [2, 3]
+    odd_names = df.select("k", df["research"].alias("given.on"), F.array("k").alias("list"))
+    assert [r.k for r in filter_rows(odd_names, lambda row: row["given.on"] == 5 and row["list"] == [2]).collect()] == [2]
+    assert filter_rows(df.where("k > 9"), lambda row: True).count() == 0
 
 
 def test_grid_salting_when_both_sides_are_heavy(spark):
