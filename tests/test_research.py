@@ -7,6 +7,7 @@ import hmac
 
 import pytest
 
+from zonecraft.operators import joins
 from zonecraft.plans import research, training, zone
 from zonecraft.sources import tables
 
@@ -65,3 +66,24 @@ def test_release_holds_every_pair_under_a_pseudonym(spark):
 def test_one_accounts_data_is_read_by_itself(spark):
     text = plan_text(research.customer_data_export(spark, data_dir("odd")).where("email = 'a@example.com'"))
     assert "EqualTo(email,a@example.com)" in text
+
+
+def test_clocks_that_differ_across_the_edge_of_a_span(spark):
+    """Every distance from -6 to 6 ms around the edges of spans, before 1970 too; the nearest reading wins, then the earlier one."""
+    edges = [k * joins.SPAN_MS for k in (-1, 0, 1, 8_000_000_000)]
+    readings = [(f"{edge} {away} {at}", edge + at, 0.0, 0.0, 0.0) for edge in edges for away in range(-6, 7) for at in (-1, 0)]
+    steps = [(email, "SN-1", t - int(email.split()[1]), 5) for email, t, *_ in readings] * 2
+    rows = research.nearest_pairs(
+        spark.createDataFrame(readings, "email string, timestamp long, x double, y double, z double"),
+        spark.createDataFrame(steps, "email string, serialNumber string, sensorReadingTime long, distanceFromObject long"),
+    )
+    assert sorted((r.email, r.offset_ms) for r in rows.collect()) == sorted((email, int(email.split()[1])) for email, *_ in readings if abs(int(email.split()[1])) <= 5)
+
+
+def test_alignment_moves_each_row_once(spark):
+    """Rows are not copied to every millisecond within reach."""
+    counts = plan_text(research.nearest_pairs(
+        spark.createDataFrame([], "email string, timestamp long, x double, y double, z double"),
+        spark.createDataFrame([], "email string, serialNumber string, sensorReadingTime long, distanceFromObject long"),
+    )).count("Exchange hashpartitioning")
+    assert counts <= 2

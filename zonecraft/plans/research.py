@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.time import iso_date_to_timestamp
 from ..operators.dedup import asc_nulls_last, first_per_key
-from ..operators.joins import equi_join
+from ..operators.joins import SPAN, equi_join, time_spans
 from ..schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS, READING_COLUMNS
 from ..session import work_dir
 from ..sources import tables
@@ -59,39 +59,44 @@ def readings_consented_when_taken(spark: SparkSession, tables_dir: str) -> DataF
     return _stored(rows, work_dir(spark, "consented-readings"))
 
 
-def _own_readings(customers: DataFrame, readings: DataFrame) -> DataFrame:
-    """Distinct timed readings of customers with research consent, by ``email``."""
-    trusted = zone.trusted_customers(customers).select(F.col("email").alias("__email")).where("__email IS NOT NULL").distinct()
-    timed = readings.where("user IS NOT NULL AND timestamp IS NOT NULL").select(*ACCELEROMETER_COLUMNS).distinct()
-    return equi_join(timed, trusted, "user", "__email").select(F.col("user").alias("email"), *READING_COLUMNS)
+def _timed_readings(readings: DataFrame) -> DataFrame:
+    """Timed readings of known users, by ``email``; repeats stay."""
+    return readings.where("user IS NOT NULL AND timestamp IS NOT NULL").select(F.col("user").alias("email"), *READING_COLUMNS)
 
 
 def _own_steps(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
-    """Distinct timed step rows of curated customers' devices, by ``email``."""
+    """Timed step rows of curated customers' devices, by ``email``; repeats stay."""
     owners = zone.curated_serials(customers, readings).select("email", F.col("serialNumber").alias("__serial"))
-    timed = steps.where("serialNumber IS NOT NULL AND sensorReadingTime IS NOT NULL").select(*STEP_KEY[1:]).distinct()
-    return equi_join(timed, owners, "serialNumber", "__serial").select(*STEP_KEY)
+    # the latest trusted records bound the curated ones and need no readings
+    bound = zone.latest_customers(zone.trusted_customers(customers)).select("email", "serialNumber")
+    timed = steps.where("serialNumber IS NOT NULL AND sensorReadingTime IS NOT NULL").select(*STEP_KEY[1:])
+    return equi_join(timed, owners, "serialNumber", "__serial", small_bound=bound).select(*STEP_KEY)
 
 
-def nearest_pairs(own_readings: DataFrame, own_steps: DataFrame, tolerance_ms: int = 5) -> DataFrame:
-    """Each step row with its person's nearest reading at most ``tolerance_ms`` away.
+def nearest_pairs(readings: DataFrame, own_steps: DataFrame, tolerance_ms: int = 5) -> DataFrame:
+    """Each distinct step row with its person's nearest reading at most ``tolerance_ms`` away.
 
-    A step row is copied to every millisecond within reach and meets the readings
-    there by equality, so no person's rows are compared with each other.
+    Rows of either side are moved once, by person and short span of time.  There each
+    instant keeps one reading, so a step row meets few of them.
     """
     order = [key for c in ("x", "y", "z") for key in asc_nulls_last(c)]
-    readings = first_per_key(own_readings, ["email", "timestamp"], order).withColumnRenamed("email", "__email")
-    away = F.explode(F.sequence(F.lit(-tolerance_ms), F.lit(tolerance_ms))).alias("offset_ms")
-    around = own_steps.select(*STEP_KEY, away).withColumn("__at", F.col("sensorReadingTime") + F.col("offset_ms"))
-    met = equi_join(around, readings, ["email", "__at"], ["__email", "timestamp"])
-    found = F.min(F.struct(F.abs("offset_ms").alias("distance"), "timestamp", "x", "y", "z", F.col("offset_ms").cast("long").alias("offset_ms")))
-    return met.groupBy(*STEP_KEY).agg(found.alias("r")).select(*STEP_KEY, "r.timestamp", "r.x", "r.y", "r.z", "r.offset_ms")
+    timed = time_spans(readings.where("email IS NOT NULL").select("email", *READING_COLUMNS), "timestamp", tolerance_ms)
+    first = F.min(F.struct(*[key.alias(f"k{i}") for i, key in enumerate(order)], "x", "y", "z")).alias("r")
+    # the keys stay columns of their own, so that the rows lie ready for the join
+    near = timed.repartition("email", SPAN).groupBy("email", SPAN, "timestamp").agg(first)
+    near = near.select(F.col("email").alias("__email"), F.col(SPAN).alias("__near"), "timestamp", "r.x", "r.y", "r.z")
+    steps = time_spans(own_steps.select(*STEP_KEY), "sensorReadingTime").repartition("email", SPAN)
+    offset = F.col("timestamp") - F.col("sensorReadingTime")
+    met = steps.join(near, (F.col("email") == F.col("__email")) & (F.col(SPAN) == F.col("__near")) & offset.between(-tolerance_ms, tolerance_ms))
+    found = F.min(F.struct(F.abs(offset).alias("distance"), "timestamp", "x", "y", "z", offset.alias("offset_ms")))
+    return met.groupBy(SPAN, *STEP_KEY).agg(found.alias("r")).select(*STEP_KEY, "r.timestamp", "r.x", "r.y", "r.z", "r.offset_ms")
 
 
 def drift_tolerant_alignment(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The same-person training table that bears clocks five milliseconds off, stored."""
     c, a, s = tables.customers(spark, tables_dir), tables.readings(spark, tables_dir), tables.steps(spark, tables_dir)
-    return _stored(nearest_pairs(_own_readings(c, a), _own_steps(c, a, s)), work_dir(spark, "aligned"))
+    # owners of step rows gave consent, so readings of others find no step row
+    return _stored(nearest_pairs(_timed_readings(a), _own_steps(c, a, s)), work_dir(spark, "aligned"))
 
 
 def pseudonym(value: str, secret: bytes) -> Column:
@@ -103,15 +108,24 @@ def pseudonym(value: str, secret: bytes) -> Column:
     return F.sha2(F.concat(outer, F.unhex(F.sha2(F.concat(inner, F.col(value).cast("binary")), 256))), 256)
 
 
-def released_rows(own_readings: DataFrame, own_steps: DataFrame, customers: DataFrame, secret: bytes, crowd: int = 5) -> DataFrame:
+def own_pairs(readings: DataFrame, own_steps: DataFrame) -> DataFrame:
+    """Distinct readings with the distinct distances that the same person's device took at that instant.
+
+    Rows are moved once, by person and instant, and lose their repeats there.
+    """
+    taken = readings.select("email", *READING_COLUMNS).repartition("email", "timestamp").distinct()
+    steps = own_steps.select(F.col("email").alias("__email"), "sensorReadingTime", F.col("distanceFromObject").alias("distance"))
+    steps = steps.repartition("__email", "sensorReadingTime").distinct()
+    same = (F.col("email") == F.col("__email")) & (F.col("timestamp") == F.col("sensorReadingTime"))
+    return taken.join(steps, same).select("email", *READING_COLUMNS, "distance")
+
+
+def released_rows(pairs: DataFrame, customers: DataFrame, secret: bytes, crowd: int = 5) -> DataFrame:
     """Paired readings of the same person without personal data.
 
     Times count from a person's first pair, and a decade of birth is given only where
     at least ``crowd`` released persons share it.
     """
-    steps = own_steps.select(F.col("email").alias("__email"), "sensorReadingTime", F.col("distanceFromObject").alias("distance")).distinct()
-    pairs = equi_join(own_readings, steps, ["email", "timestamp"], ["__email", "sensorReadingTime"])
-    pairs = pairs.select("email", *READING_COLUMNS, "distance")
     people = pairs.groupBy("email").agg(F.min("timestamp").alias("__first"))
     born = zone.latest_customers(customers).select("email", (F.floor(F.year(iso_date_to_timestamp("birthDay")) / 10) * 10).cast("int").alias("decade"))
     people = people.join(born, "email", "left")
@@ -132,8 +146,8 @@ def research_release(spark: SparkSession, tables_dir: str, secret: bytes | None
     one, a new secret is drawn and forgotten, so releases can't be linked.
     """
     c, a, s = tables.customers(spark, tables_dir), tables.readings(spark, tables_dir), tables.steps(spark, tables_dir)
-    rows = released_rows(_own_readings(c, a), _own_steps(c, a, s), c, secret or secrets.token_bytes(32))
-    return _stored(rows, work_dir(spark, "research-release"))
+    pairs = _stored(own_pairs(_timed_readings(a), _own_steps(c, a, s)), work_dir(spark, "own-pairs"))
+    return _stored(released_rows(pairs, c, secret or secrets.token_bytes(32)), work_dir(spark, "research-release"))
 
 
 EXPORT_COLUMNS = {
