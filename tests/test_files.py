@@ -13,6 +13,7 @@ from zonecraft.plans import cleaning_run as cr
 from zonecraft.plans import zone_run as zr
 from zonecraft.schemas import CUSTOMER_SCHEMA
 from zonecraft.sources import landing as lf
+from zonecraft.sources import sinks
 from zonecraft.sources.files import read_lines
 from zonecraft.sources.sinks import export_jsonl, read_zone, write_zone
 
@@ -217,3 +218,14 @@ def test_plain_path_drops_the_file_scheme():
     assert plain_path("file:///tmp/x") == "/tmp/x"
     assert plain_path("file:/tmp/x") == "/tmp/x"
     assert plain_path("/tmp/x") == "/tmp/x"
+
+
+def test_zone_files_are_compressed_and_hold_few_rows_each(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(sinks, "FILE_ROWS", 300)
+    rows = spark.range(1000).selectExpr("id", "'Ada Example' AS customerName", "CAST(NULL AS STRING) AS phone").coalesce(1)
+    sinks.write_zone(rows, f"{tmp_path}/zone")
+    files = list((tmp_path / "zone").glob("part-*"))
+    assert len(files) == 4 and all(f.name.endswith(".json.gz") for f in files)
+    assert sum(f.stat().st_size for f in files) * 4 < sum(len(line) + 1 for line in rows.toJSON().collect())
+    back = sinks.read_zone(spark, f"{tmp_path}/zone", rows.schema)
+    assert sorted(back.collect()) == sorted(rows.collect())
