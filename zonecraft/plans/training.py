@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators.joins import equi_join, prefix_columns
+from ..schemas import ACCELEROMETER_COLUMNS
 from ..sources import tables
 from . import zone
 
@@ -105,8 +106,26 @@ def same_person_rows(reading_rows: DataFrame, step_rows: DataFrame) -> DataFrame
 
 def ml_curated_same_person(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training rows whose accelerometer and step readings share an e-mail."""
-    z = _zones(spark, tables_dir)
-    return same_person_rows(z["accelerometer_trusted"], z["step_trainer_trusted"])
+    return same_person_landing(*_landing(spark, tables_dir))
+
+
+def same_person_landing(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
+    """Same-person training rows straight from the landing tables.
+
+    Narrow readings and step rows meet first, so customer details are added only
+    to rows that stay.
+    """
+    trusted = zone.trusted_customers(customers)
+    owners = zone.curated_serials(customers, readings).select(F.col("email").alias("__owner"), F.col("serialNumber").alias("__serial"))
+    bound = zone.latest_customers(trusted).select("email", "serialNumber")
+    owned = equi_join(steps.where("sensorReadingTime IS NOT NULL"), owners, "serialNumber", "__serial", small_bound=bound).select(
+        "__owner", "sensorReadingTime", F.col("distanceFromObject").alias(f"{zone.STEP_PREFIX}distanceFromObject")
+    )
+    same = (F.col("user") == F.col("__owner")) & (F.col("timestamp") == F.col("sensorReadingTime"))
+    pairs = readings.select(*ACCELEROMETER_COLUMNS).join(owned, same).drop("__owner")
+    curated = prefix_columns(zone.curated_customers(trusted, readings), zone.STEP_PREFIX)
+    people = trusted.join(curated, F.col("email") == F.col(f"{zone.STEP_PREFIX}email"))
+    return pairs.join(people, F.col("user") == F.col("email")).select(*zone.TRAINING_COLUMNS)
 
 
 def training_features(training: DataFrame) -> DataFrame:
