@@ -14,7 +14,7 @@ from zonecraft.plans import zone_update as zu
 from zonecraft.schemas import ACCELEROMETER_COLUMNS, CUSTOMER_COLUMNS
 from zonecraft.streaming import landing as sl
 from zonecraft.streaming import zones as sz
-from zonecraft.streaming.batches import stream_health, write_batch
+from zonecraft.streaming.batches import read_batches, stream_health, write_batch
 from zonecraft.streaming.compaction import compact
 
 from comparisons import assert_same_bag, data_dir, duck_over, rows_of
@@ -137,3 +137,11 @@ def test_tables_by_instant_are_paired_without_a_shuffle(spark):
         assert rows_of(pairs) == rows_of(built["machine_learning_curated"])
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_micro_batches_are_stored_compressed(spark, tmp_path):
+    rows = spark.range(1000).selectExpr("id", "'Ada Example' AS customerName").coalesce(1)
+    write_batch(rows, f"{tmp_path}/sink", 0)
+    files = list((tmp_path / "sink" / "batch_id=0").glob("part-*"))
+    assert files and all(f.name.endswith(".json.gz") for f in files)
+    assert read_batches(spark, f"{tmp_path}/sink", rows.schema).count() == 1000
