@@ -87,3 +87,9 @@ def test_alignment_moves_each_row_once(spark):
         spark.createDataFrame([], "email string, serialNumber string, sensorReadingTime long, distanceFromObject long"),
     )).count("Exchange hashpartitioning")
     assert counts <= 2
+
+
+def test_aligned_axes_have_no_negative_zero(spark):
+    readings = spark.createDataFrame([("a@example.com", T0, -0.0, 1.0, -0.0)], READING_COLS)
+    row = research._timed_readings(readings).first()
+    assert [str(v) for v in (row.x, row.y, row.z)] == ["0.0", "1.0", "0.0"]

@@ -61,7 +61,9 @@ def readings_consented_when_taken(spark: SparkSession, tables_dir: str) -> DataF
 
 def _timed_readings(readings: DataFrame) -> DataFrame:
     """Timed readings of known users, by ``email``; repeats stay."""
-    return readings.where("user IS NOT NULL AND timestamp IS NOT NULL").select(F.col("user").alias("email"), *READING_COLUMNS)
+    # adding zero turns -0.0 into 0.0
+    axes = [(F.col(c) + F.lit(0.0)).alias(c) for c in ("x", "y", "z")]
+    return readings.where("user IS NOT NULL AND timestamp IS NOT NULL").select(F.col("user").alias("email"), "timestamp", *axes)
 
 
 def _own_steps(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
