@@ -133,3 +133,12 @@ def test_few_wide_rows_are_not_broadcast(spark):
     narrow = spark.range(100)
     wide = spark.createDataFrame([(i, "x" * 5_000) for i in range(3)], "id bigint, note string")
     assert fits_broadcast(narrow, policy) and not fits_broadcast(wide, policy)
+
+
+def test_hot_keys_are_looked_up_in_a_cheaper_frame(spark):
+    rows = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], "k string, v int")
+    small = spark.createDataFrame([("a", 7)], "k2 string, w int")
+    # fails as soon as it is computed
+    costly = rows.where(F.assert_true(F.col("v") < 0).isNull())
+    joined = equi_join(costly, small, "k", "k2", policy=JoinPolicy(broadcast_max_bytes=0), big_keys_from=rows)
+    assert joined.columns == ["k", "v", "k2", "w"]
