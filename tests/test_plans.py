@@ -8,6 +8,7 @@ from zonecraft.operators import joins
 from zonecraft.plans import activity, audits, cleaning, zone
 
 from comparisons import data_dir
+from hand_rows import CUSTOMER_COLS, READING_COLS, STEP_COLS
 
 JOBS = [
     zone.customer_landing_to_trusted,
@@ -76,3 +77,13 @@ def test_joins_of_unbuilt_tables_are_planned_from_the_landing_tables(spark, monk
     zone.machine_learning_curated(spark, data_dir("odd"))
     assert counted == [(["timestamp"], ["sensorReadingTime"], 0, 0)]
     assert len(measured) == 2 and not any("distanceFromObject" in columns for columns in measured)
+
+
+def exchanges(df) -> int:
+    return plan_text(df).count("Exchange hashpartitioning")
+
+
+def test_step_coverage_moves_readings_and_step_times_once(spark):
+    """Numbering the sessions reads one exchange twice; the rest moves summaries and owners."""
+    tables = [spark.createDataFrame([], columns) for columns in (READING_COLS, STEP_COLS, CUSTOMER_COLS)]
+    assert exchanges(activity.step_coverage(*tables)) <= 8
