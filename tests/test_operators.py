@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from zonecraft.operators.components import bipartite_components
 from zonecraft.operators.dedup import latest_per_key
+from zonecraft.operators import joins
 from zonecraft.operators.joins import JoinPolicy, equi_join, fits_broadcast, hot_keys
 from zonecraft.operators.sessions import sessionize
 
@@ -142,3 +143,15 @@ def test_hot_keys_are_looked_up_in_a_cheaper_frame(spark):
     costly = rows.where(F.assert_true(F.col("v") < 0).isNull())
     joined = equi_join(costly, small, "k", "k2", policy=JoinPolicy(broadcast_max_bytes=0), big_keys_from=rows)
     assert joined.columns == ["k", "v", "k2", "w"]
+
+
+def test_search_for_hot_keys_never_holds_every_key(spark, monkeypatch):
+    big = spark.createDataFrame([("hot",)] * 9 + [("cold",), (None,)], "k string")
+    small = spark.createDataFrame([("hot",), ("other",)], "k2 string")
+    policy = JoinPolicy(task_rows=4, task_pairs=100)
+    found = hot_keys(big, small, "k", "k2", policy)
+    assert "FullOuter" not in found._jdf.queryExecution().executedPlan().toString()
+    expected = [tuple(r) for r in found.collect()]
+    assert expected == [("hot", 3, 1)]
+    monkeypatch.setattr(joins, "KEY_GROUPS", 1)
+    assert [tuple(r) for r in hot_keys(big, small, "k", "k2", policy).collect()] == expected
