@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from zonecraft.operators.joins import JoinPolicy
@@ -51,6 +52,20 @@ def test_step_and_training_rows(spark):
     assert ml.columns == zone.TRAINING_COLUMNS
 
 
+@pytest.mark.parametrize("policy", [JoinPolicy(), JoinPolicy(broadcast_max_bytes=0, task_rows=1, task_pairs=1)])
+def test_stored_rows_meet_without_their_customers_details(spark, monkeypatch, policy):
+    c, a, s = frames(spark)
+    t = zone.trusted_customers(c)
+    r = zone.trusted_readings(a, t)
+    q = zone.trusted_steps(s, zone.curated_customers(t, r))
+    expected = Counter(map(tuple, zone.training_rows(r, q).collect()))
+    met, join = [], zone.equi_join
+    monkeypatch.setattr(zone, "equi_join", lambda big, small, *args, **how: met.append(big.columns + small.columns) or join(big, small, *args, **how))
+    pairs = zone.training_rows_of_stored(r, q, policy)
+    assert Counter(map(tuple, pairs.collect())) == expected and pairs.columns == zone.TRAINING_COLUMNS
+    assert len(met) == 1 and not {"customerName", "email", "step_customerName", "step_email"} & set(met[0])
+
+
 def test_salted_path_gives_the_same_rows(spark):
     c, a, s = frames(spark)
     t = zone.trusted_customers(c)

@@ -79,6 +79,13 @@ def test_joins_of_unbuilt_tables_are_planned_from_the_landing_tables(spark, monk
     assert len(measured) == 2 and not any("distanceFromObject" in columns for columns in measured)
 
 
+def test_trusted_steps_are_made_without_planning_the_training_table(spark, monkeypatch):
+    searched = []
+    monkeypatch.setattr(joins, "hot_keys", lambda *args: searched.append(args))
+    zone.step_trainer_landing_to_trusted(spark, data_dir("odd"))
+    assert searched == []
+
+
 def exchanges(df) -> int:
     return plan_text(df).count("Exchange hashpartitioning")
 

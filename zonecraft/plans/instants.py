@@ -61,7 +61,7 @@ def trusted_tables_by_instant(spark: SparkSession, tables_dir: str, parts: int |
     ``parts`` is by default the session's number of shuffle partitions.
     """
     parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    names = store_by_instant(zone.zone_tables(spark, tables_dir), work_dir(spark, "by-instant"), parts)
+    names = store_by_instant(zone.trusted_tables(spark, tables_dir), work_dir(spark, "by-instant"), parts)
     return instants_summary(*map(spark.table, names.values()))
 
 

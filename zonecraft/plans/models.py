@@ -92,5 +92,5 @@ def balance_scores(same_person: DataFrame) -> DataFrame:
 
 def balance_prediction_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Steadiness score per customer from their curated sensor rows."""
-    z = zone.zone_tables(spark, tables_dir)
+    z = zone.trusted_tables(spark, tables_dir)
     return balance_scores(training.same_person_rows(z["accelerometer_trusted"], z["step_trainer_trusted"]))
