@@ -126,3 +126,20 @@ def test_dates_do_not_depend_on_session_time_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", before)
     assert results == [(642902400000, dt.date(2023, 12, 31))] * 3
+
+
+@pytest.mark.parametrize("policy", [JoinPolicy(), JoinPolicy(broadcast_max_bytes=-1)])
+def test_training_rows_straight_from_landing(spark, policy):
+    c, a, s = frames(spark)
+    t = zone.trusted_customers(c)
+    r = zone.trusted_readings(a, t)
+    expected = Counter(map(tuple, zone.training_rows(r, zone.trusted_steps(s, zone.curated_customers(t, r))).collect()))
+    assert expected and Counter(map(tuple, zone.training_rows_of_landing(c, a, s, policy).collect())) == expected
+
+
+def test_only_earliest_readings_are_compared(spark):
+    trusted = spark.createDataFrame([("a",), ("b",), ("n",)], "email string")
+    rows = [("a", 5, 1.0), ("a", 5, 0.0), ("a", 6, 0.0), ("b", 7, 2.0), ("b", None, 0.0), ("n", None, 3.0), ("other", 1, 0.0), (None, 1, 0.0)]
+    found = spark.createDataFrame(rows, "user string, timestamp long, x double").selectExpr("*", "x AS y", "x AS z")
+    left = {tuple(r)[:3] for r in zone.earliest_readings(trusted, found).collect()}
+    assert left == {("a", 5, 1.0), ("a", 5, 0.0), ("b", 7, 2.0), ("n", None, 3.0)}

@@ -17,10 +17,6 @@ from ..sources import tables
 from . import zone
 
 
-def _zones(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    return zone.zone_tables(spark, tables_dir)
-
-
 def top_instants(reading_rows: DataFrame, step_rows: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` instants with the most training pairs, ties by smaller instant
     (from zone rows)."""
@@ -138,7 +134,7 @@ def training_features(training: DataFrame) -> DataFrame:
 
 def ml_training_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feature table of the training rows without personal data."""
-    return training_features(_zones(spark, tables_dir)["machine_learning_curated"])
+    return training_features(zone.machine_learning_curated(spark, tables_dir))
 
 
 def training_size(customers: DataFrame, readings: DataFrame, steps: DataFrame) -> DataFrame:
